@@ -75,7 +75,7 @@ def strict_date(c) -> Column:
     """A date written exactly ``yyyy-MM-dd`` that exists on the calendar, else null."""
     c = col_of(c)
     return F.when(
-        c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd"))
+        c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd")
     )
 
 

@@ -123,3 +123,19 @@ AGE_EDGES_T = [0, 24, 34, 44, 54, 64, 100]
 
 # Reference date for "days since account creation".
 AS_OF_DATE = "2014-06-30"
+
+# Display names of the destination codes, in label order.
+DISPLAY_NAMES = {
+    "AU": "Australia",
+    "CA": "Canada",
+    "DE": "Germany",
+    "ES": "Spain",
+    "FR": "France",
+    "GB": "United Kingdom",
+    "IT": "Italy",
+    "NDF": "No Destination Found",
+    "NL": "Netherlands",
+    "PT": "Portugal",
+    "US": "United States",
+    "other": "Other Country",
+}
