@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.functions.columns import stable_hash_key
+from clickrank.functions.columns import stable_hash_key, stable_hash_unit
 
 HASH_BUCKET_BITS = 8
 
@@ -100,3 +100,182 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
 def with_class_weights(df: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:
     w = class_weights(df, label).select(label, F.col("weight").alias(weight_col))
     return df.join(F.broadcast(w), label)
+
+
+# --------------------------------------------------------------------------
+# Synthetic oversampling (SMOTE) with exact same-class neighbours
+# --------------------------------------------------------------------------
+
+
+def _value_rank(df: DataFrame, label: str, key: str, sort_col: str, buckets: int = 256) -> DataFrame:
+    """0-based rank within class by (sort_col, key), computed per value bucket
+    with bucket offsets, so a large class is ranked by many tasks."""
+    rng = df.groupBy(label).agg(F.min(sort_col).alias("_lo"), F.max(sort_col).alias("_hi"))
+    width = F.greatest((F.col("_hi") - F.col("_lo")) / buckets, F.lit(1e-12))
+    staged = df.join(F.broadcast(rng), label).withColumn(
+        "_b", F.least(F.floor((F.col(sort_col) - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+    ).drop("_lo", "_hi")
+    w = Window.partitionBy(label, "_b").orderBy(sort_col, key)
+    staged = staged.withColumn("_r", F.row_number().over(w) - 1)
+    counts = staged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    wb = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(label, "_b", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
+    return (
+        staged.join(F.broadcast(offsets), [label, "_b"])
+        .withColumn("rank", (F.col("_off") + F.col("_r")).cast("long"))
+        .drop("_b", "_r", "_off")
+    )
+
+
+def nearest_neighbours(
+    df: DataFrame,
+    label: str,
+    key: str,
+    features: list[str],
+    k: int = 5,
+    window: int = 32,
+    exact: bool = True,
+) -> DataFrame:
+    """Exact k nearest same-class rows by Euclidean distance, ties to the smaller key.
+
+    Rows are sorted within their class along the feature with the widest
+    range.  Each query row is compared only with the rows whose rank lies in
+    its own or the neighbouring rank block.  The answer is exact when the
+    compared block spans more than the k-th distance on both sides along the
+    sort feature (or reaches the class's end); other rows are retried with a
+    block four times wider, until every row is resolved.  Output: key, label,
+    ``neighbours`` (array of keys, nearest first, min(k, class size - 1) long).
+
+    With ``exact`` False the first pass is accepted as it is: neighbours are
+    the k nearest among the ~3 * window rows closest along the sort feature,
+    an approximation whose cost is bounded per row.
+    """
+    spans = df.agg(*[(F.max(c) - F.min(c)).alias(c) for c in features]).first()
+    sort_col = max(features, key=lambda c: spans[c] or 0.0)
+    ranked = _value_rank(df.select(key, label, *features), label, key, sort_col)
+    sizes = ranked.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
+    # checkpoints cut the lineage between rounds, so the plan stays small and
+    # a lost executor recomputes one round, not the whole search
+    ranked = ranked.join(F.broadcast(sizes), label).checkpoint(eager=True)
+    pending = ranked.select(key)
+    done = None
+    w = window
+    while True:
+        q = ranked.join(pending, key)
+        block = F.floor(F.col("rank") / w).cast("long")
+        queries = q.select(
+            F.col(key).alias("q"), label, F.col("rank").alias("q_rank"), F.col("_size"),
+            *[F.col(c).alias(f"q_{c}") for c in features],
+            F.explode(F.array(block - 1, block, block + 1)).alias("_blk"),
+        )
+        cands = ranked.select(
+            F.col(key).alias("c"), label, F.col("rank").alias("c_rank"),
+            *[F.col(c).alias(f"c_{c}") for c in features], block.alias("_blk"),
+        )
+        pairs = queries.join(cands, [label, "_blk"]).filter(F.col("q") != F.col("c"))
+        dist = F.sqrt(sum((F.col(f"q_{c}") - F.col(f"c_{c}")) ** 2 for c in features))
+        pairs = pairs.select("q", label, "q_rank", "_size", f"q_{sort_col}", "c", "c_rank", f"c_{sort_col}", dist.alias("d"))
+        per_q = pairs.groupBy("q", label, "q_rank", "_size", f"q_{sort_col}").agg(
+            F.slice(F.array_sort(F.collect_list(F.struct("d", "c"))), 1, k).alias("nn"),
+            F.min("c_rank").alias("lo_rank"),
+            F.max("c_rank").alias("hi_rank"),
+            F.min_by(f"c_{sort_col}", "c_rank").alias("lo_val"),
+            F.max_by(f"c_{sort_col}", "c_rank").alias("hi_val"),
+        )
+        want = F.least(F.lit(k), F.col("_size") - 1)
+        rk = F.element_at("nn", -1)["d"]
+        x = F.col(f"q_{sort_col}")
+        # the compared rank range includes the query row itself
+        low_ok = (F.least("lo_rank", "q_rank") == 0) | (F.col("lo_val") < x - rk)
+        high_ok = (F.greatest("hi_rank", "q_rank") == F.col("_size") - 1) | (F.col("hi_val") > x + rk)
+        settled = (F.size("nn") == want) & low_ok & high_ok
+        if not exact:
+            settled = F.lit(True)
+        judged = per_q.withColumn("_exact", settled).checkpoint(eager=True)
+        resolved = judged.filter("_exact").select(
+            F.col("q").alias(key), label, F.transform("nn", lambda s: s["c"]).alias("neighbours")
+        )
+        done = resolved if done is None else done.unionByName(resolved)
+        pending = judged.filter(~F.col("_exact")).select(F.col("q").alias(key))
+        if pending.isEmpty():
+            break
+        w *= 4
+    singles = ranked.filter(F.col("_size") == 1).select(
+        key, label, F.array().cast("array<string>").alias("neighbours")
+    )
+    return done.unionByName(singles)
+
+
+def smote(
+    df: DataFrame,
+    label: str,
+    key: str,
+    features: list[str],
+    k: int = 5,
+    seed: int = 42,
+    exact: bool = True,
+) -> DataFrame:
+    """Raise every class to the largest class size with synthetic rows.
+
+    Each synthetic row of class c is x + u * (y - x): x an original class-c
+    row (``source_id``), y one of x's min(k, n_c - 1) exact nearest class-c
+    neighbours and u in [0, 1), both drawn from a seeded hash, so the result
+    does not depend on partitioning.  A class of one row is copied.
+    Originals are kept with ``synthetic`` false.
+    """
+    base = df.select(key, label, *[F.col(c).cast("double").alias(c) for c in features])
+    counts = base.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.agg(F.max("_n").alias("_max"))
+    need = counts.crossJoin(F.broadcast(top)).select(label, "_n", (F.col("_max") - F.col("_n")).alias("_need"))
+    nn = nearest_neighbours(base, label, key, features, k, exact=exact)
+    ranked = rank_within_class(base, label, key, seed).join(F.broadcast(need), label)
+    per_row = (F.floor(F.col("_need") / F.col("_n")) + F.when(F.col("class_rank") < F.col("_need") % F.col("_n"), 1).otherwise(0)).cast("int")
+    src = ranked.withColumn("_copies", per_row).filter(F.col("_copies") > 0).join(nn.select(key, "neighbours"), key)
+    draws = src.select("*", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_j"))
+    n_nb = F.size("neighbours")
+    pick = F.when(n_nb > 0, F.element_at("neighbours", (F.pmod(stable_hash_key(key, "_j", seed=seed), n_nb) + 1).cast("int")))
+    draws = draws.withColumn("_y", pick).withColumn("_u", stable_hash_unit(key, "_j", F.lit("u"), seed=seed))
+    y = base.select(F.col(key).alias("_y"), *[F.col(c).alias(f"_y_{c}") for c in features])
+    joined = draws.join(y, "_y", "left")
+    synth = joined.select(
+        F.lit(None).cast("string").alias("id"),
+        F.col(key).alias("source_id"),
+        label,
+        *[
+            F.when(F.col("_y").isNull(), F.col(c)).otherwise(F.col(c) + F.col("_u") * (F.col(f"_y_{c}") - F.col(c))).alias(c)
+            for c in features
+        ],
+        F.lit(True).alias("synthetic"),
+    )
+    originals = base.select(
+        F.col(key).alias("id"), F.lit(None).cast("string").alias("source_id"), label, *features, F.lit(False).alias("synthetic")
+    )
+    return originals.unionByName(synth)
+
+
+def class_skew(df: DataFrame, label: str) -> float:
+    """Ratio of the largest to the smallest class size (one aggregate)."""
+    row = (
+        df.filter(F.col(label).isNotNull())
+        .groupBy(label)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg((F.max("n") / F.min("n")).alias("r"))
+        .first()
+    )
+    return float(row["r"] or 1.0)
+
+
+def balance_if_skewed(
+    df: DataFrame, label: str, key: str, features: list[str], ratio: float = 10.0, k: int = 5, seed: int = 42
+) -> DataFrame:
+    """SMOTE when the largest class is more than ``ratio`` times the smallest;
+    otherwise the rows pass through unchanged (in the same output layout)."""
+    if class_skew(df, label) > ratio:
+        return smote(df, label, key, features, k, seed)
+    return df.filter(F.col(label).isNotNull()).select(
+        F.col(key).alias("id"),
+        F.lit(None).cast("string").alias("source_id"),
+        label,
+        *[F.col(c).cast("double").alias(c) for c in features],
+        F.lit(False).alias("synthetic"),
+    )

@@ -111,3 +111,35 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five stratified folds of the labelled training users."""
     users = read_table(spark, data_dir, "train_users").select("id", TARGET)
     return S.stratified_folds(users, TARGET, "id", 5, 42).select("id", TARGET, "fold")
+
+
+SMOTE_FEATURES = ["age", "total_actions", "total_time"]
+
+
+def _smote_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving_inputs(spark, data_dir).select("id", TARGET, *SMOTE_FEATURES).filter(
+        F.col(TARGET).isNotNull()
+    )
+
+
+def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled training user plus synthetic users, so each destination
+    class reaches the largest class size; synthetic rows interpolate between a
+    user and one of its five exact nearest same-class neighbours."""
+    out = S.smote(_smote_inputs(spark, data_dir), TARGET, "id", SMOTE_FEATURES, k=5, seed=42)
+    return out.select("id", "source_id", TARGET, *SMOTE_FEATURES, "synthetic")
+
+
+def smote_balance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SMOTE with approximate neighbours: each user's neighbours are taken from
+    a bounded window of users close along the widest feature, so the cost per
+    user does not grow with the class size."""
+    out = S.smote(_smote_inputs(spark, data_dir), TARGET, "id", SMOTE_FEATURES, k=5, seed=42, exact=False)
+    return out.select("id", "source_id", TARGET, *SMOTE_FEATURES, "synthetic")
+
+
+def balance_if_skewed(spark: SparkSession, data_dir: str, ratio: float = 10.0) -> DataFrame:
+    """SMOTE the training users only when the largest destination class is
+    more than ``ratio`` times the smallest; otherwise pass them through."""
+    out = S.balance_if_skewed(_smote_inputs(spark, data_dir), TARGET, "id", SMOTE_FEATURES, ratio)
+    return out.select("id", "source_id", TARGET, *SMOTE_FEATURES, "synthetic")

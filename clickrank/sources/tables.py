@@ -72,3 +72,18 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """A header CSV with a declared schema; missing-value tokens read as nulls."""
     df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
     return null_missing_tokens(df)
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream can read for table ``name``.
+
+    A table stored as a folder of files is read as that folder.  A table
+    stored as a single file is matched by a one-file glob pattern, because
+    file streams list a folder or a pattern, never a bare file.
+    """
+    import os
+
+    path = table_path(data_dir, name)
+    if "://" in path or os.path.isdir(path):
+        return path
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
