@@ -573,3 +573,14 @@ def full_profile(events: DataFrame, key: str = KEY, high_activity: int = 50) ->
         span[7],
         span[8],
     )
+
+
+def share_within_key(events: DataFrame, col: str, key: str = KEY) -> DataFrame:
+    """Each value's share of its key's events, from per-(key, value) counts.
+
+    The per-key total comes from a grouped aggregate joined back, not from a
+    window over the key, so a hot key is not gathered in one task.
+    """
+    counts = events.groupBy(key, col).agg(F.count(F.lit(1)).alias("cnt"))
+    totals = counts.groupBy(key).agg(F.sum("cnt").alias("_total"))
+    return counts.join(totals, key).select(key, col, "cnt", (F.col("cnt") / F.col("_total")).alias("share"))

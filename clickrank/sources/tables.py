@@ -87,3 +87,36 @@ def stream_path(data_dir: str, name: str) -> str:
     if "://" in path or os.path.isdir(path):
         return path
     return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def read_events_csv(spark: SparkSession, path: str, schema: T.StructType, seq: str = "seq") -> DataFrame:
+    """A header CSV click log with ``seq`` attached at the scan as its file order.
+
+    ``monotonically_increasing_id`` grows with the input split and the row
+    within it, so for files read in path order it follows file order; it is
+    taken directly on the scan, before any shuffle can reorder rows.
+    """
+    df = spark.read.schema(schema).option("header", True).csv(path)
+    return null_missing_tokens(df).withColumn(seq, F.monotonically_increasing_id())
+
+
+def write_features(df: DataFrame, path: str, fmt: str = "parquet", key: str | None = "id") -> None:
+    """Write a feature table; CSV gets a header.  With ``key`` the output is
+    range-partitioned and sorted by it (text order, so "10" precedes "2")."""
+    out = df
+    if key is not None:
+        out = out.repartitionByRange(key).sortWithinPartitions(key)
+    writer = out.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.format(fmt).save(path)
+
+
+def read_features(spark: SparkSession, path: str, fmt: str = "parquet", label: str | None = None) -> DataFrame:
+    """Read a feature table back; with ``label`` the table must carry it."""
+    reader = spark.read.option("header", True).option("inferSchema", True) if fmt == "csv" else spark.read
+    df = reader.format(fmt).load(path)
+    if label is not None:
+        require_schema(df, [label], path)
+    return df
