@@ -79,12 +79,10 @@ class _Fitted:
 
     def save(self, path: str) -> None:
         self._require()
-        self.state.write.mode("overwrite").parquet(f"{path}/state")
+        self.state.write.parquet(f"{path}/state")
         params = dict(self._params(), rows=self.rows)
         spark = self.state.sparkSession
-        spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{path}/params")
+        spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.text(f"{path}/params")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str):

@@ -123,8 +123,7 @@ def write_submission(ranked: DataFrame, path: str) -> None:
         ranked.repartitionByRange("id")
         .sortWithinPartitions("id", "rank")
         .select("id", "country")
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .csv(path)
     )
 

@@ -106,7 +106,7 @@ def write_features(df: DataFrame, path: str, fmt: str = "parquet", key: str | No
     out = df
     if key is not None:
         out = out.repartitionByRange(key).sortWithinPartitions(key)
-    writer = out.write.mode("overwrite")
+    writer = out.write
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
@@ -120,3 +120,23 @@ def read_features(spark: SparkSession, path: str, fmt: str = "parquet", label: s
     if label is not None:
         require_schema(df, [label], path)
     return df
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` (empty when it does not exist)."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(st.getPath()) for st in fs.listStatus(p) if st.isDirectory()]

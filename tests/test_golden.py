@@ -33,6 +33,8 @@ def ts(s):
 
 @pytest.fixture(scope="module")
 def profile_p(spark):
+    # made-up click rows for the test: a repeat that only matches after the
+    # fill, a time tie, a mode tie, a single-event user and an anonymous event
     rows = [
         ("u1", "view", "t", "d", "Mac", 10.0, ts("2014-01-01 06:00:00"), 1),
         ("u1", "search", "t", "d", "Mac", None, ts("2014-01-01 06:01:00"), 2),
@@ -180,6 +182,7 @@ def test_canonical_spellings(spark):
 
 
 def test_request_rules_named(spark):
+    # made-up requests for the test, each breaking one rule
     base = dict(age=30.0, gender="MALE", signup_method="basic", device_type="iPhone", total_actions=3.0, total_time=10.0)
     rows = [dict(base, age=14.9), dict(base, total_actions=-1.0), dict(base, signup_method="twitter"),
             dict(base, total_time=float("nan")), dict(base, total_actions=2.5), base]
