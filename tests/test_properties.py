@@ -150,3 +150,15 @@ def test_label_index_round_trip(spark, sf_dir):
 def test_removed_repeats_are_reported(spark, sf_dir):
     rep = profiles.clean_sessions_report(spark, sf_dir)
     assert rep["removed_repeats"] == rep["rows_in"] - rep["rows_out"] > 0
+
+
+def test_frequency_shares_sum_to_one_over_training_values(spark, sf_dir):
+    from clickrank.plans.features import profile_p_for_users
+
+    enc = encoding.frequency_encoding(spark, sf_dir)
+    prof = profile_p_for_users(spark, sf_dir)
+    joined = enc.join(prof, ["id", "split"]).filter(F.col("split") == "train")
+    for col in ["top_action", "first_action", "last_action", "most_used_device"]:
+        per_value = joined.groupBy(col).agg(F.first(f"{col}_freq").alias("f"))
+        assert abs(per_value.agg(F.sum("f")).first()[0] - 1) < 1e-9
+    assert enc.filter((F.col("top_action_freq") < 0) | (F.col("top_action_freq") > 1)).count() == 0
