@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.vocab import LABELS
 
-_WS = r"^\s+|\s+$"
+# White-space characters stripped from keys: space, tab, line feed, carriage
+# return, vertical tab and form feed.
+WHITESPACE = " \t\n\r\x0b\x0c"
 
 
 def col_of(c) -> Column:
@@ -23,9 +25,9 @@ def col_of(c) -> Column:
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks).
 
-    ``trim`` only removes spaces, so a regular expression is used.
+    ``trim`` with a character set does this without a regular expression per row.
     """
-    return F.regexp_replace(col_of(c), _WS, "")
+    return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c) -> Column:

@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.functions.columns import event_order, seconds_between
+from clickrank.functions.columns import event_order, seconds_between, strip_ws
 from clickrank.functions.vocab import BOOKING_DETAILS, REVIEW_ACTIONS, SEARCH_ACTIONS
 
 KEY = "user_id"
@@ -183,7 +183,7 @@ def prepare_events(
     ``text_fill`` maps a column to (fill value, extra tokens treated as null).
     Repeats are removed after the fills, comparing every column but ``seq``.
     """
-    df = sessions.withColumn(key, F.regexp_replace(F.col(key), r"^\s+|\s+$", ""))
+    df = sessions.withColumn(key, strip_ws(F.col(key)))
     if drop_null_user or drop_empty_user:
         cond = F.col(key).isNotNull()
         if drop_empty_user:
