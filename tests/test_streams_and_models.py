@@ -116,3 +116,18 @@ def test_boosted_model_beats_class_prior(spark, sf_dir):
     assert ndcg > prior
     sums = scored.select(F.aggregate("probabilities", F.lit(0.0), lambda a, x: a + x).alias("s")).collect()
     assert all(abs(r["s"] - 1) < 1e-6 for r in sums)
+
+
+def test_leaderboard_and_cross_validation_shapes(spark, small_dir):
+    from clickrank.plans import training as TR
+
+    board = TR.research_leaderboard(spark, small_dir, rounds=3).collect()
+    assert sorted(r["model"] for r in board) == ["boost_d6", "boost_d7", "ensemble", "forest", "logistic"]
+    assert sorted(r["position"] for r in board) == [1, 2, 3, 4, 5]
+    for r in board:
+        assert 0 <= r["accuracy"] <= 1 and 0 <= r["macro_f1"] <= 1 and 0 <= r["ndcg_at_5"] <= 1
+    best = min(board, key=lambda r: r["position"])
+    assert best["ndcg_at_5"] == max(r["ndcg_at_5"] for r in board)
+    cv = {r["model"]: r for r in TR.cross_validated_ndcg(spark, small_dir, rounds=3).collect()}
+    assert set(cv) == {"boost_d6", "boost_d7"}
+    assert all(0 <= r["ndcg_mean"] <= 1 and r["ndcg_std"] >= 0 for r in cv.values())
