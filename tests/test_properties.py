@@ -162,3 +162,17 @@ def test_frequency_shares_sum_to_one_over_training_values(spark, sf_dir):
         per_value = joined.groupBy(col).agg(F.first(f"{col}_freq").alias("f"))
         assert abs(per_value.agg(F.sum("f")).first()[0] - 1) < 1e-9
     assert enc.filter((F.col("top_action_freq") < 0) | (F.col("top_action_freq") > 1)).count() == 0
+
+
+def test_bracketed_quantiles_are_exact(spark):
+    import numpy as np
+
+    from clickrank.operators.quality import exact_quantiles
+
+    rnd = random.Random(11)
+    # made-up values for the test: heavy ties plus a long tail
+    values = [float(rnd.choice([1, 2, 2, 3])) for _ in range(3000)] + [rnd.random() * 1e6 for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),)], "x double")
+    got = exact_quantiles(df, "x", [0.25, 0.5, 0.75, 0.9], accuracy=50)
+    want = list(np.quantile(np.array(values), [0.25, 0.5, 0.75, 0.9]))
+    assert got == pytest.approx(want, rel=1e-12)
