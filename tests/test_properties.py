@@ -176,3 +176,27 @@ def test_bracketed_quantiles_are_exact(spark):
     got = exact_quantiles(df, "x", [0.25, 0.5, 0.75, 0.9], accuracy=50)
     want = list(np.quantile(np.array(values), [0.25, 0.5, 0.75, 0.9]))
     assert got == pytest.approx(want, rel=1e-12)
+
+
+def test_approximate_quartiles_within_allowed_rank_error(spark, sf_dir):
+    import bisect
+
+    approx = {r["user_id"]: r for r in profiles.secs_elapsed_quantiles_approx(spark, sf_dir).collect()}
+    events = (
+        spark.read.parquet(f"{sf_dir}/sessions.parquet")
+        .filter(F.col("user_id").isNotNull() & F.col("secs_elapsed").isNotNull())
+        .select(F.trim("user_id", F.lit(" \t\n\r\x0b\x0c")).alias("u"), "secs_elapsed")
+        .groupBy("u").agg(F.sort_array(F.collect_list("secs_elapsed")).alias("v"))
+        .collect()
+    )
+    assert len(events) == len(approx)
+    for row in events:
+        vals, a = row["v"], approx[row["u"]]
+        n = len(vals)
+        assert a["n"] == n and a["q25"] <= a["q50"] <= a["q75"]
+        for p, q in ((0.25, a["q25"]), (0.5, a["q50"]), (0.75, a["q75"])):
+            assert q in vals
+            lo, hi = bisect.bisect_left(vals, q), bisect.bisect_right(vals, q) - 1
+            # distance from p * n to the nearest position the value occupies
+            best = 0.0 if lo <= p * n <= hi else min(abs(lo - p * n), abs(hi - p * n))
+            assert best <= 0.01 * n + 1
