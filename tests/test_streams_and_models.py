@@ -131,3 +131,14 @@ def test_leaderboard_and_cross_validation_shapes(spark, small_dir):
     cv = {r["model"]: r for r in TR.cross_validated_ndcg(spark, small_dir, rounds=3).collect()}
     assert set(cv) == {"boost_d6", "boost_d7"}
     assert all(0 <= r["ndcg_mean"] <= 1 and r["ndcg_std"] >= 0 for r in cv.values())
+
+
+def test_prediction_log_documents(spark, small_dir, small_bundle):
+    from clickrank.plans.serving import prediction_log_rows
+
+    bundle, _, _ = small_bundle
+    scored, _ = score_request_frame(spark.read.parquet(f"{small_dir}/score_requests.parquet"), bundle)
+    log = prediction_log_rows(scored).collect()
+    assert len({r["_id"] for r in log}) == len(log)
+    assert all(len(r["_id"]) == 24 and int(r["_id"], 16) >= 0 for r in log)
+    assert all(r["top1_country"] == r["predictions"][0]["country"] and r["updatedAt"] >= r["createdAt"] for r in log)
