@@ -183,12 +183,13 @@ def prepare_events(
     ``text_fill`` maps a column to (fill value, extra tokens treated as null).
     Repeats are removed after the fills, comparing every column but ``seq``.
     """
-    df = sessions.withColumn(key, strip_ws(F.col(key)))
+    df = sessions
     if drop_null_user or drop_empty_user:
-        cond = F.col(key).isNotNull()
-        if drop_empty_user:
-            cond = cond & (F.col(key) != "")
-        df = df.filter(cond)
+        # trimming keeps nulls null: filtering the raw key lets the scan skip them
+        df = df.filter(F.col(key).isNotNull())
+    df = df.withColumn(key, strip_ws(F.col(key)))
+    if drop_empty_user:
+        df = df.filter(F.col(key) != "")
     if anonymous is not None:
         df = df.withColumn(key, F.coalesce(F.col(key), F.lit(anonymous)))
     for c, (value, tokens) in (text_fill or {}).items():

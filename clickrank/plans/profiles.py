@@ -230,8 +230,8 @@ def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     that match no account."""
     log_ids = (
         _sessions(spark, data_dir)
+        .filter(F.col("user_id").isNotNull())
         .select(strip_ws("user_id").alias("uid"))
-        .filter(F.col("uid").isNotNull())
         .distinct()
     )
     tables = []

@@ -12,8 +12,10 @@ from clickrank.sources.tables import path_exists, stream_path
 
 def running_totals(events: DataFrame) -> DataFrame:
     """Streaming aggregate: non-null actions and summed seconds per trimmed user."""
-    keyed = events.select(strip_ws("user_id").alias("user_id"), "action", "secs_elapsed").filter(
-        F.col("user_id").isNotNull() & (F.col("user_id") != "")
+    keyed = (
+        events.filter(F.col("user_id").isNotNull())
+        .select(strip_ws("user_id").alias("user_id"), "action", "secs_elapsed")
+        .filter(F.col("user_id") != "")
     )
     return keyed.groupBy("user_id").agg(
         F.count("action").alias("total_actions"), F.sum("secs_elapsed").alias("total_time")
