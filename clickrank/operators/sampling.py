@@ -150,6 +150,9 @@ def nearest_neighbours(
     the k nearest among the ~3 * window rows closest along the sort feature,
     an approximation whose cost is bounded per row.
     """
+    from clickrank.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     spans = df.agg(*[(F.max(c) - F.min(c)).alias(c) for c in features]).first()
     sort_col = max(features, key=lambda c: spans[c] or 0.0)
     ranked = _value_rank(df.select(key, label, *features), label, key, sort_col)
