@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from clickrank.functions.columns import stable_hash_key, stable_hash_unit
 
 HASH_BUCKET_BITS = 8
+# synthetic copies of one row expanded per task
+COPY_BLOCK = 100_000
 
 
 def rank_within_class(df: DataFrame, label: str, key: str, seed: int = 42) -> DataFrame:
@@ -234,7 +236,14 @@ def smote(
     ranked = rank_within_class(base, label, key, seed).join(F.broadcast(need), label)
     per_row = (F.floor(F.col("_need") / F.col("_n")) + F.when(F.col("class_rank") < F.col("_need") % F.col("_n"), 1).otherwise(0)).cast("int")
     src = ranked.withColumn("_copies", per_row).filter(F.col("_copies") > 0).join(nn.select(key, "neighbours"), key)
-    draws = src.select("*", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_j"))
+    # a row of a tiny class may need millions of copies: split them into
+    # blocks, spread the blocks over the cluster, then expand each block
+    block = F.lit(COPY_BLOCK)
+    blocks = src.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / block))).alias("_blk"))
+    spread = blocks.repartition(key, "_blk")
+    first = F.col("_blk") * block
+    last = F.least(first + block, F.col("_copies")) - 1
+    draws = spread.select("*", F.explode(F.sequence(first, last)).alias("_j"))
     n_nb = F.size("neighbours")
     pick = F.when(n_nb > 0, F.element_at("neighbours", (F.pmod(stable_hash_key(key, "_j", seed=seed), n_nb) + 1).cast("int")))
     draws = draws.withColumn("_y", pick).withColumn("_u", stable_hash_unit(key, "_j", F.lit("u"), seed=seed))

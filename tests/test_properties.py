@@ -200,3 +200,14 @@ def test_approximate_quartiles_within_allowed_rank_error(spark, sf_dir):
             # distance from p * n to the nearest position the value occupies
             best = 0.0 if lo <= p * n <= hi else min(abs(lo - p * n), abs(hi - p * n))
             assert best <= 0.01 * n + 1
+
+
+def test_smote_copies_split_into_blocks(spark, monkeypatch):
+    # made-up rows for the test: one large class and a class of two rows
+    monkeypatch.setattr(S, "COPY_BLOCK", 7)
+    rows = [(f"a{i:03d}", "a", float(i), 0.0, 0.0) for i in range(60)] + [("b1", "b", 5.0, 5.0, 5.0), ("b2", "b", 6.0, 6.0, 6.0)]
+    df = spark.createDataFrame(rows, "id string, y string, f1 double, f2 double, f3 double")
+    out = S.smote(df, "y", "id", ["f1", "f2", "f3"], k=5, seed=42).collect()
+    synth_b = [r for r in out if r["y"] == "b" and r["synthetic"]]
+    assert len(synth_b) == 58
+    assert all(5.0 <= r["f1"] <= 6.0 and r["source_id"] in ("b1", "b2") for r in synth_b)
