@@ -21,6 +21,7 @@ MODULES = [
     "clickrank.plans.encoding",
     "clickrank.plans.evaluation",
     "clickrank.plans.serving",
+    "clickrank.plans.features",
 ]
 
 
