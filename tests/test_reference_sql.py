@@ -22,6 +22,7 @@ MODULES = [
     "clickrank.plans.evaluation",
     "clickrank.plans.serving",
     "clickrank.plans.features",
+    "clickrank.streaming.sessions",
 ]
 
 
