@@ -5,8 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickrank.llm import bpe, library_tokens, packing, token_files
+from clickrank.llm import (
+    bpe,
+    exact_dedup,
+    library_tokens,
+    line_dedup,
+    packing,
+    quality_ranker,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_files,
+)
 from clickrank.session import work_path
 from clickrank.sources.tables import read_table
 
@@ -34,3 +46,36 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "token-files")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer, end_id=2, path=path)
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word, symbol and repetition counts and whether the quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality_rules.judge(docs, quality_rules.learn_rules(docs, read_table(spark, data_dir, "labels")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets found in every document."""
+    return secret_scan.secret_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score; a third of the labels is held out for testing it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return quality_ranker.score_held_out(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), held_out)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without lines that repeat an earlier line of any document, up to one edit."""
+    return line_dedup.drop_repeated_lines(spark, read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group of near duplicates it belongs to."""
+    return simhash.near_duplicates(spark, read_table(spark, data_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the one that stays of all with the same text."""
+    _, decided = exact_dedup.find_copies(spark, read_table(spark, data_dir, "documents"))
+    return decided.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
