@@ -87,7 +87,7 @@ class ByteBpe:
     #: Pieces of more bytes are merged one at a time, many pairs to a step.
     LONG_PIECE = 64
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, max_pieces: int = 400_000):
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, max_pieces: int = 300_000):
         self._ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_file.splitlines()) if t}
         self._split = regex.compile(pattern).findall
         self._plain_words = pattern == SPLIT_PATTERN  # then a word and the signs after it are two pieces

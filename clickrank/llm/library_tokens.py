@@ -33,7 +33,7 @@ class _Mapped(dict):
 class LibraryTokenizer:
     """Ids without special tokens; strings of special tokens in a text are ordinary text."""
 
-    def __init__(self, definition: str, max_pieces: int = 500_000):
+    def __init__(self, definition: str, max_pieces: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         from tokenizers import Tokenizer
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int, pa.Array]]:
+def text_slices(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[int, pa.Array]]:
     """(first row, rows) of consecutive slices of about ``max_bytes``; a longer text is a slice of its own."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
@@ -88,8 +88,8 @@ class PartEncoder:
     def __init__(
         self,
         encode_parts: Callable[[list[str]], Sequence[Sequence[int]]],
-        max_parts: int = 400_000,
-        max_ids: int = 4_000_000,
+        max_parts: int = 250_000,
+        max_ids: int = 2_500_000,
     ):
         self._encode_parts = encode_parts
         self._max_parts, self._max_ids = max_parts, max_ids

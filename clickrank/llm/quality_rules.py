@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from clickrank.llm.parts import text_slices
 from clickrank.llm.text_features import ngram_scores, ngram_shares, text_counts, words_of
 
+#: Bytes of text whose n-grams are held at once; each takes about a hundred bytes.
+SLICE = 1_000_000
+
 
 @dataclass
 class NgramModel:
@@ -36,7 +39,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, rows: int,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_slices(batch.column(1), 1_000_000):
+            for start, texts in text_slices(batch.column(1), SLICE):
                 shares = ngram_shares(texts.fill_null(""), bits)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(shares.ravel()), shares.shape[1]).cast(pa.list_(pa.float32()))
                 yield pa.record_batch([batch.column(0).slice(start, len(texts)), lists], names=["label", "shares"])
@@ -133,7 +136,7 @@ def judge(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_slices(batch.column(1)):
+            for start, texts in text_slices(batch.column(1), SLICE):
                 found = verdicts(texts.fill_null(""), model)
                 yield pa.record_batch([batch.column(0).slice(start, len(texts)), *(pa.array(found[c]) for c in names)], names=["doc_id", *names])
 
@@ -148,7 +151,7 @@ def keep_good(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_slices(batch.column(at)):
+            for start, texts in text_slices(batch.column(at), SLICE):
                 yield batch.slice(start, len(texts)).filter(pa.array(verdicts(texts.fill_null(""), model)["kept"]))
 
     at = docs.columns.index("text")
