@@ -92,15 +92,24 @@ def _candidates(keyed: DataFrame, edits: int, every: bool) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key", "bits", "id").mapInArrow(run, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """The pairs with ``near``: whether they are within ``edits``."""
+def _verified(spark: SparkSession, pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """The pairs with ``near``: whether they are within ``edits``.
+
+    Pairs and the lines they name are stored first.  They are few beside all
+    lines, and Spark knows their sizes and need not shuffle all texts for them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [within_edits(x, y, edits) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(near, pa.bool_())], names=["a", "b", "near"])
 
-    text = lines.select("id", "line")
+    path = work_path(spark, "line-pairs")
+    pairs.write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().write.parquet(f"{path}/ids")
+    lines.select("id", "line").join(spark.read.parquet(f"{path}/ids"), "id", "left_semi").write.parquet(f"{path}/lines")
+    text = spark.read.parquet(f"{path}/lines")
     both = pairs.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return both.mapInArrow(run, "a long, b long, near boolean")
 
@@ -124,13 +133,13 @@ def near_lines(spark: SparkSession, lines: DataFrame, edits: int) -> DataFrame:
             )
 
     keyed = lines.select("id", "line").mapInArrow(run, "key long, bits long, id long")
-    checked = _verified(_candidates(keyed, edits, every=False), lines, edits).checkpoint()
+    checked = _verified(spark, _candidates(keyed, edits, every=False), lines, edits).checkpoint()
     links = checked.filter("near").select("a", "b")
     failed = checked.filter("NOT near").select(F.explode(F.array("a", "b")).alias("id")).distinct()
     if not failed.isEmpty():
         doubtful = keyed.join(failed, "id", "left_semi").select("key").distinct()
         again = _candidates(keyed.join(doubtful, "key", "left_semi").select("key", "bits", "id"), edits, every=True)
-        links = links.union(_verified(again, lines, edits).filter("near").select("a", "b"))
+        links = links.union(_verified(spark, again, lines, edits).filter("near").select("a", "b"))
     return components(spark, links)
 
 
