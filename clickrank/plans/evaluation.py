@@ -107,10 +107,15 @@ def champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five ranked destinations for every test user from the champion's stored scores."""
+    """Five ranked destinations for every test user from the champion's stored
+    scores, also written as a header CSV under the working folder."""
+    from clickrank.session import work_path
+
     champ = F.broadcast(champion_model(spark, data_dir))
     test = scores(spark, data_dir).filter(F.col("split") == "test").join(champ, "model_name")
-    return R.top_k_rows(test, ["user_id"], 5).select(F.col("user_id").alias("id"), "rank", "country")
+    ranked = R.top_k_rows(test, ["user_id"], 5).select(F.col("user_id").alias("id"), "rank", "country")
+    write_submission(ranked, work_path(spark, "champion-submission"))
+    return ranked
 
 
 def write_submission(ranked: DataFrame, path: str) -> None:

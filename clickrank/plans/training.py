@@ -56,9 +56,7 @@ def holdout_data(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed
 def _scaled(train: DataFrame, other: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
     """Standardise with the training part's means and population deviations."""
     scaler = StandardScaler(cols, suffix="").fit(train)
-    base = [c for c in train.columns if c not in ("features",)]
-    t = M.assemble(scaler.transform(train.select(*base)), cols)
-    o = M.assemble(scaler.transform(other.select(*base)), cols)
+    t, o = (M.assemble(scaler.transform(part.drop("features")), cols) for part in (train, other))
     return t, o
 
 
@@ -229,9 +227,9 @@ def top5_submission(spark: SparkSession, data_dir: str, rounds: int | None = Non
     ranked = R.top_k_rows(scored.withColumnRenamed("id", "user_id"), ["user_id"], 5).select(
         F.col("user_id").alias("id"), "rank", "country"
     )
-    path = work_path(spark, "top5-submission")
-    write_submission(ranked, path)
-    return ranked.checkpoint(eager=True)
+    ranked = ranked.checkpoint(eager=True)  # scored once for the file and the result
+    write_submission(ranked, work_path(spark, "top5-submission"))
+    return ranked
 
 
 def cross_validated_ndcg(

@@ -142,3 +142,36 @@ def test_prediction_log_documents(spark, small_dir, small_bundle):
     assert len({r["_id"] for r in log}) == len(log)
     assert all(len(r["_id"]) == 24 and int(r["_id"], 16) >= 0 for r in log)
     assert all(r["top1_country"] == r["predictions"][0]["country"] and r["updatedAt"] >= r["createdAt"] for r in log)
+
+
+@pytest.mark.parametrize("name", ["forest", "logistic"])
+def test_balanced_models_put_class_shares_back(spark, sf_dir, name):
+    from clickrank.functions.columns import ndcg_gain, true_rank
+    from clickrank.plans import training as TR
+
+    data = TR.holdout_data(spark, sf_dir)
+    scored, fitted = TR.holdout_scores(data, name, rounds=100)
+    assert abs(sum(fitted.prior) - 1) < 1e-9
+    gain = F.avg(ndcg_gain(true_rank("probabilities", F.col("country_destination")), 5))
+    put_back = scored.agg(gain).first()[0]
+    shares = F.array(*(F.lit(p) for p in fitted.prior))
+    flat = scored.withColumn("probabilities", F.zip_with("probabilities", shares, lambda p, s: p / F.greatest(s, F.lit(1e-9)))).agg(gain).first()[0]
+    print(name, flat, put_back)
+    assert put_back > flat
+
+
+def test_late_redeliveries_are_not_scored_again(spark, small_dir, small_bundle, tmp_path):
+    """Files arriving newest first, then all requests once more: the earliest delivery of a batch counts."""
+    bundle, _, _ = small_bundle
+    requests = spark.read.parquet(f"{small_dir}/score_requests.parquet")
+    source, out = str(tmp_path / "incoming"), str(tmp_path / "out")
+    requests.orderBy(F.desc("received_at")).coalesce(1).write.parquet(source)
+    run_scoring_stream(spark, source, bundle, out)
+    later = requests.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 90 DAYS")).withColumn("age", F.lit(40.0))
+    later.coalesce(1).write.mode("append").parquet(source)
+    sinks = run_scoring_stream(spark, source, bundle, out)
+    expected, rejected = score_request_frame(requests, bundle)
+    streamed = read_scored(spark, sinks["log"])
+    expected = expected.select("request_id", "top5", "top1_country")
+    assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
+    assert spark.read.parquet(sinks["rejected"]).count() == rejected.count()
