@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from clickrank.session import work_path
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without space allocated ahead for each of many small stores.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -47,8 +50,9 @@ def remember(spark: SparkSession, content: str, state: str) -> DataFrame:
     last, and its ``place``) and ``copies``.  Called again after more content
     was stored, it reads only the new files.
     """
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE}
+    for name, value in _STATE.items():
+        spark.conf.set(name, value)
     try:
         kind = spark.read.parquet(content).schema
         rows = spark.readStream.schema(kind).parquet(content).select("digest", "doc.doc_id", "place")
@@ -61,7 +65,8 @@ def remember(spark: SparkSession, content: str, state: str) -> DataFrame:
         query.awaitTermination()
         stored = spark.read.format("statestore").load(state)
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     keep, copies = stored.schema["value"].dataType.names
     return stored.select("key.digest", F.col("value")[keep].alias("keep"), F.col("value")[copies].alias("copies"))
 
