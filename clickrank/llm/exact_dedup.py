@@ -104,7 +104,7 @@ def find_copies(
     differing = (
         hits.filter("place <> first").join(kept, "digest")
         .filter(normalised(F.col("text")) != normalised(F.col("kept_text")))
-        .select("digest").distinct().checkpoint()
+        .select("digest").checkpoint().distinct()  # apart from the join, so that Spark can split a crowded digest there
     )
     if not differing.isEmpty():
         decided = decided.join(differing, "digest", "left_anti").select("place", "doc_id", "digest", "keep", "copies")

@@ -80,22 +80,27 @@ def _codes(string: Column) -> Column:
 def train(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio of every transition, from labelled (``string``, ``random``) rows.
 
-    Only the counts of character pairs leave the executors.  Pairs never seen
-    get a small equal share.  Without samples of both kinds all ratios are 0,
+    Only the counts of character pairs leave the executors.  Characters
+    that neither kind has tell nothing, so rules of dashes are no secrets.  Without samples of both kinds all ratios are 0,
     and the models add nothing.
     """
     size = len(ALPHABET) + 1
     codes = strings.select("random", _codes(F.col("string")).alias("c")).filter(F.size("c") > 1)
     pairs = F.zip_with(F.slice("c", F.lit(1), F.size("c") - 1), F.slice("c", F.lit(2), F.size("c") - 1), lambda a, b: a * size + b)
     counts = codes.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect()
-    seen = {True: [1.0] * size * size, False: [1.0] * size * size}
-    for r in counts:
-        seen[r["random"]][r["pair"]] += r["count"]
     if len({r["random"] for r in counts}) < 2:
         return [0.0] * size * size
-    total = {k: [sum(v[i : i + size]) for i in range(0, size * size, size)] for k, v in seen.items()}
-    share = lambda kind, i: seen[kind][i] / total[kind][i // size]
-    return [math.log(share(True, i) / share(False, i)) for i in range(size * size)]
+    share = {}
+    for kind in (True, False):
+        seen = [0] * size * size
+        for r in counts:
+            if r["random"] == kind:
+                seen[r["pair"]] = r["count"]
+        after, before = ([sum(seen[i::size]) for i in range(size)], [sum(seen[i : i + size]) for i in range(0, size * size, size)])
+        # Rare transitions lean on how common the second character is, and that a little on an equal share.
+        common = [0.99 * n / sum(after) + 0.01 / size for n in after]
+        share[kind] = [(n + size * common[i % size]) / (before[i // size] + size) for i, n in enumerate(seen)]
+    return [math.log(r / o) for r, o in zip(share[True], share[False])]
 
 
 def mean_ratio(string: Column, ratios: Sequence[float]) -> Column:
