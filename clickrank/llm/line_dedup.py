@@ -10,6 +10,7 @@ are verified by a bit-parallel edit distance that gives up beyond the threshold.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,16 +55,22 @@ def _segments(length: int, parts: int) -> list[tuple[int, int]]:
     return [(sum(sizes[:i]), n) for i, n in enumerate(sizes)]
 
 
+@lru_cache(1024)
+def _key_places(length: int, edits: int) -> list[tuple[str, int, int]]:
+    """Prefix, start and end of each key's substring in a line of this length."""
+    places = []
+    for other in range(length - edits, length + 1):
+        for i, (start, size) in enumerate(_segments(other, edits + 1)):
+            for at in range(max(0, start - edits), min(length - size, start + edits) + 1):
+                # At most i edits lie before the segment, and at most the rest after it.
+                if abs(at - start) <= i and abs(at - start - (length - other)) <= edits - i:
+                    places.append((f"{other} {i} ", at, at + size))
+    return places
+
+
 def line_keys(line: str, edits: int) -> set[int]:
     """Keys of a line's own segments, and of its substrings that may be a segment of a line as long or shorter."""
-    keys = set()
-    for length in range(len(line) - edits, len(line) + 1):
-        for i, (start, size) in enumerate(_segments(length, edits + 1)):
-            for at in range(max(0, start - edits), min(len(line) - size, start + edits) + 1):
-                # At most i edits lie before the segment, and at most the rest after it.
-                if abs(at - start) <= i and abs(at - start - (len(line) - length)) <= edits - i:
-                    keys.add(xxhash.xxh64_intdigest(f"{length} {i} {line[at : at + size]}"))
-    return keys
+    return {xxhash.xxh64_intdigest(prefix + line[a:b]) for prefix, a, b in _key_places(len(line), edits)}
 
 
 def _signatures(lines: list[str]) -> np.ndarray:
@@ -132,12 +139,15 @@ def near_lines(spark: SparkSession, lines: DataFrame, edits: int) -> DataFrame:
                 names=["key", "bits", "id"],
             )
 
-    keyed = lines.select("id", "line").mapInArrow(run, "key long, bits long, id long")
+    def keys_of(some: DataFrame) -> DataFrame:
+        return some.select("id", "line").mapInArrow(run, "key long, bits long, id long")
+
+    keyed = keys_of(lines)
     checked = _verified(spark, _candidates(keyed, edits, every=False), lines, edits).checkpoint()
     links = checked.filter("near").select("a", "b")
     failed = checked.filter("NOT near").select(F.explode(F.array("a", "b")).alias("id")).distinct()
     if not failed.isEmpty():
-        doubtful = keyed.join(failed, "id", "left_semi").select("key").distinct()
+        doubtful = keys_of(lines.join(failed, "id", "left_semi")).select("key").distinct()
         again = _candidates(keyed.join(doubtful, "key", "left_semi").select("key", "bits", "id"), edits, every=True)
         links = links.union(_verified(spark, again, lines, edits).filter("near").select("a", "b"))
     return components(spark, links)
