@@ -109,24 +109,28 @@ def with_class_weights(df: DataFrame, label: str, weight_col: str = "weight") ->
 # --------------------------------------------------------------------------
 
 
-def _value_rank(df: DataFrame, label: str, key: str, sort_col: str, buckets: int = 256) -> DataFrame:
-    """0-based rank within class by (sort_col, key), computed per value bucket
-    with bucket offsets, so a large class is ranked by many tasks."""
-    rng = df.groupBy(label).agg(F.min(sort_col).alias("_lo"), F.max(sort_col).alias("_hi"))
-    width = F.greatest((F.col("_hi") - F.col("_lo")) / buckets, F.lit(1e-12))
-    staged = df.join(F.broadcast(rng), label).withColumn(
-        "_b", F.least(F.floor((F.col(sort_col) - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
-    ).drop("_lo", "_hi")
-    w = Window.partitionBy(label, "_b").orderBy(sort_col, key)
-    staged = staged.withColumn("_r", F.row_number().over(w) - 1)
-    counts = staged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(label, "_b", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
-    return (
-        staged.join(F.broadcast(offsets), [label, "_b"])
-        .withColumn("rank", (F.col("_off") + F.col("_r")).cast("long"))
-        .drop("_b", "_r", "_off")
-    )
+def _ranked_vectors(rows: DataFrame, label: str, key: str, features: list[str], sort_col: str, k: int) -> DataFrame:
+    """Distinct feature vectors of each class with their ``k`` smallest keys, an
+    id ``v``, the 0-based ``rank`` along ``sort_col`` within the class, and the
+    class's number of vectors, ``size``.
+
+    Ranks come from sorted ranges: a vector's place in its range plus the sizes
+    of the ranges before it.
+    """
+    by_key = Window.partitionBy(label, *features).orderBy(key)
+    # Spark applies this limit before the shuffle, so rows that tie do not pile up in one task
+    few = rows.withColumn("_r", F.row_number().over(by_key)).filter(F.col("_r") <= k)
+    vectors = few.groupBy(label, *features).agg(F.array_sort(F.collect_list(key)).alias("keys"))
+    order = [label, sort_col, *[c for c in features if c != sort_col]]
+    # the id holds the number of the range in its upper bits and the place in it in the lower 33
+    placed = vectors.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("v", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("v", 33)
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("start"))
+    ranked = placed.withColumn("part", part).join(F.broadcast(starts), "part")
+    ranked = ranked.withColumn("_at", F.col("start") + F.col("v").bitwiseAND(F.lit((1 << 33) - 1))).drop("part", "start")
+    classes = ranked.groupBy(label).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("size"))
+    return ranked.join(F.broadcast(classes), label).withColumn("rank", F.col("_at") - F.col("_first")).drop("_at", "_first")
 
 
 def nearest_neighbours(
@@ -140,75 +144,59 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Exact k nearest same-class rows by Euclidean distance, ties to the smaller key.
 
-    Rows are sorted within their class along the feature with the widest
-    range.  Each query row is compared only with the rows whose rank lies in
-    its own or the neighbouring rank block.  The answer is exact when the
-    compared block spans more than the k-th distance on both sides along the
-    sort feature (or reaches the class's end); other rows are retried with a
-    block four times wider, until every row is resolved.  Output: key, label,
+    Rows with equal features have the same neighbours but for themselves, so the
+    search runs over distinct feature vectors, each with its k + 1 smallest keys.
+    Vectors are sorted within their class along the feature with the widest range
+    and compared with those of their own and the two adjoining rank blocks.  The
+    answer is exact when these blocks reach further than the farthest neighbour
+    on both sides (or to the class's end); other vectors are retried with blocks
+    four times wider, until all are resolved.  Output: key, label,
     ``neighbours`` (array of keys, nearest first, min(k, class size - 1) long).
 
-    With ``exact`` False the first pass is accepted as it is: neighbours are
-    the k nearest among the ~3 * window rows closest along the sort feature,
-    an approximation whose cost is bounded per row.
+    With ``exact`` False the first pass is accepted as it is: neighbours are the
+    k nearest among the ~3 * window vectors closest along the sort feature, an
+    approximation whose cost is bounded per vector.
     """
     from clickrank.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    spans = df.agg(*[(F.max(c) - F.min(c)).alias(c) for c in features]).first()
+    rows = df.select(key, label, *features)
+    spans = rows.agg(*[(F.max(c) - F.min(c)).alias(c) for c in features]).first()
     sort_col = max(features, key=lambda c: spans[c] or 0.0)
-    ranked = _value_rank(df.select(key, label, *features), label, key, sort_col)
-    sizes = ranked.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
-    # checkpoints cut the lineage between rounds, so the plan stays small and
-    # a lost executor recomputes one round, not the whole search
-    ranked = ranked.join(F.broadcast(sizes), label).checkpoint(eager=True)
-    pending = ranked.select(key)
-    done = None
-    w = window
+    ranked = _ranked_vectors(rows, label, key, features, sort_col, k + 1).checkpoint()
+    pending, done, w = ranked.select("v"), None, window
     while True:
-        q = ranked.join(pending, key)
         block = F.floor(F.col("rank") / w).cast("long")
-        queries = q.select(
-            F.col(key).alias("q"), label, F.col("rank").alias("q_rank"), F.col("_size"),
-            *[F.col(c).alias(f"q_{c}") for c in features],
-            F.explode(F.array(block - 1, block, block + 1)).alias("_blk"),
-        )
-        cands = ranked.select(
-            F.col(key).alias("c"), label, F.col("rank").alias("c_rank"),
-            *[F.col(c).alias(f"c_{c}") for c in features], block.alias("_blk"),
-        )
-        pairs = queries.join(cands, [label, "_blk"]).filter(F.col("q") != F.col("c"))
-        dist = F.sqrt(sum((F.col(f"q_{c}") - F.col(f"c_{c}")) ** 2 for c in features))
-        pairs = pairs.select("q", label, "q_rank", "_size", f"q_{sort_col}", "c", "c_rank", f"c_{sort_col}", dist.alias("d"))
-        per_q = pairs.groupBy("q", label, "q_rank", "_size", f"q_{sort_col}").agg(
-            F.slice(F.array_sort(F.collect_list(F.struct("d", "c"))), 1, k).alias("nn"),
-            F.min("c_rank").alias("lo_rank"),
-            F.max("c_rank").alias("hi_rank"),
-            F.min_by(f"c_{sort_col}", "c_rank").alias("lo_val"),
-            F.max_by(f"c_{sort_col}", "c_rank").alias("hi_val"),
+        around = F.explode(F.array(block - 1, block, block + 1)).alias("block")
+        # lowest and highest sort value among the vectors that a block is compared with
+        reach = ranked.select(label, around, sort_col).groupBy(label, "block").agg(
+            F.min(sort_col).alias("lo"), F.max(sort_col).alias("hi")
         )
-        want = F.least(F.lit(k), F.col("_size") - 1)
-        rk = F.element_at("nn", -1)["d"]
-        x = F.col(f"q_{sort_col}")
-        # the compared rank range includes the query row itself
-        low_ok = (F.least("lo_rank", "q_rank") == 0) | (F.col("lo_val") < x - rk)
-        high_ok = (F.greatest("hi_rank", "q_rank") == F.col("_size") - 1) | (F.col("hi_val") > x + rk)
-        settled = (F.size("nn") == want) & low_ok & high_ok
-        if not exact:
-            settled = F.lit(True)
-        judged = per_q.withColumn("_exact", settled).checkpoint(eager=True)
-        resolved = judged.filter("_exact").select(
-            F.col("q").alias(key), label, F.transform("nn", lambda s: s["c"]).alias("neighbours")
+        waiting = ranked.join(pending, "v")
+        queries = waiting.select("v", label, around, *[F.col(c).alias(f"q_{c}") for c in features])
+        others = ranked.select("keys", label, block.alias("block"), *features)
+        apart = F.sqrt(sum((F.col(f"q_{c}") - F.col(c)) ** 2 for c in features))
+        pairs = queries.join(others, [label, "block"]).select("v", apart.alias("d"), F.explode("keys").alias("c"))
+        nearest = pairs.withColumn("_r", F.row_number().over(Window.partitionBy("v").orderBy("d", "c"))).filter(F.col("_r") <= k + 1)
+        found = nearest.groupBy("v").agg(F.array_sort(F.collect_list(F.struct("d", "c"))).alias("nn"))
+        judged = waiting.withColumn("block", block).join(reach, [label, "block"]).join(found, "v")
+        farthest = F.element_at("nn", -1)["d"]
+        low_end, high_end = F.col("block") <= 1, (F.col("block") + 2) * w >= F.col("size")
+        settled = (
+            (low_end | (F.col("lo") < F.col(sort_col) - farthest))
+            & (high_end | (F.col("hi") > F.col(sort_col) + farthest))
+            & ((F.size("nn") == k + 1) | (low_end & high_end))
         )
+        judged = judged.select("v", label, *features, "nn", (settled if exact else F.lit(True)).alias("settled")).checkpoint()
+        resolved = judged.filter("settled").select(label, *features, F.col("nn.c").alias("nn"))
         done = resolved if done is None else done.unionByName(resolved)
-        pending = judged.filter(~F.col("_exact")).select(F.col("q").alias(key))
+        pending = judged.filter(~F.col("settled")).select("v")
         if pending.isEmpty():
             break
         w *= 4
-    singles = ranked.filter(F.col("_size") == 1).select(
-        key, label, F.array().cast("array<string>").alias("neighbours")
+    return rows.join(done, [label, *features]).select(
+        key, label, F.slice(F.filter("nn", lambda c: c != F.col(key)), 1, k).alias("neighbours")
     )
-    return done.unionByName(singles)
 
 
 def smote(

@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.vocab import DEVICES, DISPLAY_NAMES, GENDERS, TARGET
+from clickrank.functions.columns import ndcg_gain, strip_ws, true_rank
+from clickrank.functions.vocab import DEVICES, DISPLAY_NAMES, GENDERS, LABELS, TARGET
 from clickrank.operators import quality as Q
 from clickrank.operators import ranking as R
 from clickrank.operators.clean import canonical_choice
@@ -98,6 +99,31 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_metrics(evaluated(spark, data_dir, with_ensemble=True))
 
 
+def cold_start_error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's hold-out accuracy and NDCG@5 for users with and without
+    logged activity, beside ranking everyone by class frequency.
+
+    The frequencies come from the labelled users that no model held out.
+    """
+    evald = evaluated(spark, data_dir).select("user_id", "model_name", "label", "prediction", "true_rank")
+    held = scores(spark, data_dir).filter(F.col("split") == "holdout").select("user_id")
+    fitted_on = holdout_truth(spark, data_dir).join(held, "user_id", "left_anti")
+    counts = fitted_on.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    # one vector of class counts in label order ranks like a model's probabilities
+    by_label = F.map_from_entries(F.collect_list(F.struct("label", "n")))
+    frequency = counts.agg(by_label.alias("m")).select(
+        F.array(*[F.coalesce(F.try_element_at("m", F.lit(c)), F.lit(0)).cast("double") for c in LABELS]).alias("frequency")
+    )
+    active = read_table(spark, data_dir, "sessions").select(strip_ws("user_id").alias("_uid")).distinct()
+    flagged = evald.join(active, strip_ws("user_id") == F.col("_uid"), "left").crossJoin(F.broadcast(frequency))
+    return flagged.groupBy("model_name", F.col("_uid").isNotNull().cast("int").alias("has_session")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+        F.avg(ndcg_gain("true_rank", 5)).alias("ndcg_at_5"),
+        F.avg(ndcg_gain(true_rank("frequency", F.col("label")), 5)).alias("baseline_ndcg_at_5"),
+    )
+
+
 def champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the stored model with the best hold-out NDCG@5 (ties by name)."""
     board = R.leaderboard(

@@ -6,15 +6,20 @@ tables where it needs them) from that folder.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import strip_ws
 from clickrank.operators import profile as P
+from clickrank.operators.clean import count_rows_as_run
+from clickrank.session import work_path
 from clickrank.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 _UNKNOWN = "Unknown"
 _NAN = ("nan",)
 
@@ -107,22 +112,42 @@ def clean_events_p(sessions: DataFrame) -> DataFrame:
 
 
 def clean_sessions_p(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned click log with each user's events numbered in event order.
-
-    The number of removed repeats is available from ``clean_sessions_report``.
-    """
-    return P.sequence_events(clean_events_p(_sessions(spark, data_dir))).drop("prev_ts")
+    """Cleaned click log with each user's events numbered in event order; the
+    number of removed repeats is logged."""
+    path = work_path(spark, "clean-sessions")
+    report = write_clean_sessions(spark, data_dir, path)
+    log.info("click log: %(rows_in)d rows read, %(removed_repeats)d repeats removed", report)
+    return P.sequence_events(spark.read.parquet(f"{path}/events")).drop("prev_ts")
 
 
-def clean_sessions_report(spark: SparkSession, data_dir: str) -> dict:
-    """Run the cleaning once and report rows in, rows out and removed repeats."""
-    from clickrank.operators.clean import count_rows_as_run
-
+def write_clean_sessions(spark: SparkSession, data_dir: str, path: str) -> dict:
+    """Write the cleaned events to ``path``/events and the row counts to ``path``/report; returns the counts."""
     raw, obs_in = count_rows_as_run(_sessions(spark, data_dir), "sessions_in")
     cleaned, obs_out = count_rows_as_run(clean_events_p(raw), "sessions_out")
-    cleaned.write.format("noop").mode("overwrite").save()
+    cleaned.write.parquet(f"{path}/events")
     rows_in, rows_out = obs_in.get["rows"], obs_out.get["rows"]
-    return {"rows_in": rows_in, "rows_out": rows_out, "removed_repeats": rows_in - rows_out}
+    report = {"rows_in": rows_in, "rows_out": rows_out, "removed_repeats": rows_in - rows_out}
+    spark.createDataFrame([report], "rows_in long, rows_out long, removed_repeats long").write.parquet(f"{path}/report")
+    return report
+
+
+def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each action directly follows another in one user's history, by
+    how many users, and how likely that step is.  Anonymous events are left out.
+
+    Events meet their successor by user and position, so a busy user's history
+    is spread over many tasks.
+    """
+    events = clean_events_p(_sessions(spark, data_dir)).filter(~F.col("user_id").isin(_UNKNOWN, ""))
+    placed = P.sequence_events(events).select("user_id", "position", "action")
+    following = placed.select("user_id", (F.col("position") - 1).alias("position"), F.col("action").alias("next_action"))
+    # counted per user first: a common pair of actions is then few rows
+    per_user = placed.join(following, ["user_id", "position"]).groupBy("user_id", "action", "next_action").count()
+    pairs = per_user.groupBy("action", "next_action").agg(
+        F.sum("count").alias("transitions"), F.count(F.lit(1)).alias("users")
+    )
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("action"))
+    return pairs.select("action", "next_action", "transitions", "users", share.alias("probability"))
 
 
 def session_profile_p(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,19 @@ feature lineage and lets iterative fits survive the loss of executors.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from clickrank.functions.vocab import LABELS, TARGET
 from clickrank.operators import models as M
 from clickrank.operators import ranking as R
 from clickrank.operators import sampling as S
 from clickrank.operators.encode import StandardScaler
-from clickrank.plans.features import feature_table_r, feature_table_t, model_feature_columns
+from clickrank.operators.quality import class_distribution
+from clickrank.plans.features import feature_table_build, feature_table_r, feature_table_t, model_feature_columns
 from clickrank.session import checkpoint_root, work_path
 
 
@@ -232,12 +234,49 @@ def top5_submission(spark: SparkSession, data_dir: str, rounds: int | None = Non
     return ranked
 
 
+def train_from_feature_table(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
+    """Both boosted models trained on the written feature table with oversampled
+    classes, and their hold-out metrics.
+
+    Only the training part gets synthetic rows.  Its class counts and shares
+    before that are written under the working folder, and the shares are put
+    back into the models' probabilities.
+    """
+    checkpoint_root(spark)
+    table = feature_table_build(spark, data_dir).filter(F.col(TARGET).isNotNull())
+    cols = [f.name for f in table.schema.fields if isinstance(f.dataType, NumericType)]
+    split = S.stratified_split(table.select("id", TARGET), TARGET, "id", 0.2, 42).select("id", "split")
+    data = table.select("id", TARGET, *cols).join(split, "id").checkpoint()
+    train, hold = (data.filter(F.col("split") == part).drop("split") for part in ("train", "holdout"))
+    class_distribution(train, TARGET).write.parquet(work_path(spark, "training-classes"))
+    shares = M.class_shares(M.with_label_index(train, TARGET))
+    balanced = _prepare(S.smote(train, TARGET, "id", cols), cols).select("label", "features").checkpoint()
+    held = M.assemble(hold, cols).select("id", "features", TARGET)
+
+    def fit(settings: M.BoostSettings) -> M.FittedModel:
+        fitted = M.fit_boosted(balanced, replace(settings, rounds=rounds or settings.rounds))
+        fitted.prior = shares
+        return fitted
+
+    presets = {"boost_d6": M.BOOST_D6, "boost_d7": M.BOOST_D7}
+    with ThreadPoolExecutor(max_workers=len(presets)) as pool:
+        fits = dict(zip(presets, pool.map(fit, presets.values())))
+    scored = {name: M.class_probabilities(fitted, held) for name, fitted in fits.items()}
+    board = leaderboard_from_scores(scored, {name: fitted.fit_seconds for name, fitted in fits.items()})
+    n = hold.count()
+    rows = [(r["model"], r["accuracy"], r["macro_f1"], r["ndcg_at_5"], r["fit_seconds"], n) for r in board]
+    schema = "model string, accuracy double, macro_f1 double, ndcg_at_5 double, fit_seconds double, holdout_rows bigint"
+    return spark.createDataFrame(rows, schema)
+
+
 def cross_validated_ndcg(
-    spark: SparkSession, data_dir: str, k: int = 5, rounds: int | None = None, parallelism: int = 5
+    spark: SparkSession, data_dir: str, k: int = 5, rounds: int | None = None
 ) -> DataFrame:
     """Five-fold stratified cross-validation of the two boosted models: mean
-    and population deviation of NDCG@5 over the folds.  Fold fits run
-    concurrently (independent Spark jobs from a thread pool)."""
+    and population deviation of NDCG@5 over the folds.
+
+    Boosting runs many short jobs one after the other, and most of their time
+    is scheduling, so all folds of both models are fitted at once."""
     checkpoint_root(spark)
     table = feature_table_r(spark, data_dir).filter(F.col("split") == "train").drop("split")
     cols = model_feature_columns(table)
@@ -261,7 +300,7 @@ def cross_validated_ndcg(
         return model, fold, float(value)
 
     tasks = [(m, f) for m in ("boost_d6", "boost_d7") for f in range(k)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         results = list(pool.map(one, tasks))
     per_fold = spark.createDataFrame(results, "model string, fold int, ndcg double")
     return per_fold.groupBy("model").agg(
@@ -299,6 +338,7 @@ __all__ = [
     "holdout_data",
     "research_leaderboard",
     "top5_submission",
+    "train_from_feature_table",
     "train_boosted_deep6",
     "train_boosted_deep7",
     "train_logistic",

@@ -83,6 +83,18 @@ def test_exact_neighbours_match_brute_force(spark):
     assert got == brute_force_neighbours(points, 5)
 
 
+def test_neighbours_where_most_rows_tie(spark):
+    """Made-up users: seven in ten have the same three values, as those without any activity do."""
+    rnd = random.Random(3)
+    points = {
+        f"id{i:04d}": ("a", (30.0, 0.0, 0.0) if rnd.random() < 0.7 else (float(rnd.randint(20, 40)), float(rnd.randint(0, 9)), rnd.random() * 500))
+        for i in range(400)
+    }
+    df = spark.createDataFrame([(k, lab, *x) for k, (lab, x) in points.items()], "id string, y string, f1 double, f2 double, f3 double")
+    got = {r["id"]: list(r["neighbours"]) for r in S.nearest_neighbours(df, "y", "id", ["f1", "f2", "f3"], 5, window=4).collect()}
+    assert got == brute_force_neighbours(points, 5)
+
+
 def test_smote_balances_and_interpolates(spark):
     rows = [(f"a{i}", "a", float(i), float(i % 3), 0.0) for i in range(20)]
     rows += [(f"b{i}", "b", 100.0 + i, 1.0, 5.0) for i in range(8)]
@@ -147,8 +159,8 @@ def test_label_index_round_trip(spark, sf_dir):
     assert back.filter(F.col("label") != F.col("country_destination")).count() == 0
 
 
-def test_removed_repeats_are_reported(spark, sf_dir):
-    rep = profiles.clean_sessions_report(spark, sf_dir)
+def test_removed_repeats_are_reported(spark, sf_dir, tmp_path):
+    rep = profiles.write_clean_sessions(spark, sf_dir, str(tmp_path / "clean"))
     assert rep["removed_repeats"] == rep["rows_in"] - rep["rows_out"] > 0
 
 
@@ -164,7 +176,7 @@ def test_frequency_shares_sum_to_one_over_training_values(spark, sf_dir):
     assert enc.filter((F.col("top_action_freq") < 0) | (F.col("top_action_freq") > 1)).count() == 0
 
 
-def test_bracketed_quantiles_are_exact(spark):
+def test_quantiles_of_tied_and_long_tailed_columns_are_exact(spark):
     import numpy as np
 
     from clickrank.operators.quality import exact_quantiles
@@ -172,10 +184,13 @@ def test_bracketed_quantiles_are_exact(spark):
     rnd = random.Random(11)
     # made-up values for the test: heavy ties plus a long tail
     values = [float(rnd.choice([1, 2, 2, 3])) for _ in range(3000)] + [rnd.random() * 1e6 for _ in range(2000)]
-    df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),)], "x double")
-    got = exact_quantiles(df, "x", [0.25, 0.5, 0.75, 0.9], accuracy=50)
-    want = list(np.quantile(np.array(values), [0.25, 0.5, 0.75, 0.9]))
-    assert got == pytest.approx(want, rel=1e-12)
+    rows = [(v, 7.0 if i % 50 else float(i), None) for i, v in enumerate(values)] + [(None, 7.0, None), (float("nan"), 7.0, None)]
+    df = spark.createDataFrame(rows, "x double, tied double, absent double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = exact_quantiles(df, ["x", "tied", "absent"], probs)
+    assert got["x"] == pytest.approx(list(np.quantile(np.array(values), probs)), rel=1e-12)
+    assert got["tied"] == pytest.approx(list(np.quantile(np.array([r[1] for r in rows]), probs)), rel=1e-12)
+    assert got["absent"] == [None] * len(probs)
 
 
 def test_approximate_quartiles_within_allowed_rank_error(spark, sf_dir):

@@ -175,3 +175,29 @@ def test_late_redeliveries_are_not_scored_again(spark, small_dir, small_bundle,
     expected = expected.select("request_id", "top5", "top1_country")
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
     assert spark.read.parquet(sinks["rejected"]).count() == rejected.count()
+
+
+def test_successive_runs_add_to_one_log(spark, small_dir, small_bundle, tmp_path):
+    from clickrank.plans.serving import add_to_prediction_log
+
+    bundle, _, _ = small_bundle
+    requests = spark.read.parquet(f"{small_dir}/score_requests.parquet")
+    early = requests.filter("received_at < TIMESTAMP_NTZ'2025-02-01'")
+    folder = str(tmp_path)
+    first = {r["request_id"]: r for r in add_to_prediction_log(early, bundle, folder).collect()}
+    whole = {r["request_id"]: r for r in add_to_prediction_log(requests, bundle, folder).collect()}
+    again = add_to_prediction_log(requests, bundle, folder).collect()
+    expected, rejected = score_request_frame(requests, bundle)
+    assert len(first) < len(whole) == len(again) == expected.count()
+    assert all(whole[i] == r for i, r in first.items())
+    assert spark.read.parquet(f"{folder}/rejected").count() == rejected.count()
+
+
+def test_training_from_the_feature_table(spark, small_dir):
+    from clickrank.plans import training as TR
+
+    rows = {r["model"]: r for r in TR.train_from_feature_table(spark, small_dir, rounds=3).collect()}
+    assert set(rows) == {"boost_d6", "boost_d7"}
+    assert all(0 <= r["ndcg_at_5"] <= 1 and r["fit_seconds"] > 0 for r in rows.values())
+    labelled = spark.read.parquet(f"{small_dir}/train_users.parquet").filter("country_destination IS NOT NULL").count()
+    assert {r["holdout_rows"] for r in rows.values()} == {-(-labelled // 5)}
