@@ -167,7 +167,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 1, mi
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     split = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(text, "\n")).alias("no", "line"))
     long = split.filter(F.length("line") >= max(min_chars, edits + 1))
-    distinct = long.groupBy("line").agg(F.min(F.struct("doc_id", "no")).alias("first"))
+    # One number per line that sorts by document, then place: Spark finds its minimum without sorting the lines.
+    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("no")
+    distinct = long.groupBy("line").agg(F.min(place).alias("first"))
     distinct.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{path}/distinct")
     lines = spark.read.parquet(f"{path}/distinct")
 
@@ -176,7 +178,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 1, mi
     classed = named.join(roots, named.id == roots.node, "left").withColumn("root", F.coalesce("root", "id"))
     stays = classed.groupBy("root").agg(F.min("first").alias("stays"))
     places = long.select("doc_id", "no", F.md5("line").alias("digest")).join(classed.join(stays, "root").select("digest", "stays"), "digest")
-    dropped = places.filter(F.struct("doc_id", "no") != F.col("stays")).groupBy("doc_id").agg(F.collect_set("no").alias("dropped"))
+    dropped = places.filter(place != F.col("stays")).groupBy("doc_id").agg(F.collect_set("no").alias("dropped"))
 
     every = F.split(text, "\n")
     gone = F.coalesce("dropped", F.array().cast("array<int>"))
