@@ -66,7 +66,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without lines that repeat an earlier line of any document, up to one edit."""
+    """Every document without lines that repeat an earlier line of any document, up to one edit or a changed word."""
     return line_dedup.drop_repeated_lines(spark, read_table(spark, data_dir, "documents"))
 
 

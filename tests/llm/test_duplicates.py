@@ -155,3 +155,56 @@ def test_repeated_lines_equal_brute_force(spark):
     for r in line_dedup.drop_repeated_lines(spark, docs).collect():
         lines = (texts[r["doc_id"]] or "").split("\n")
         assert r["text"] == "\n".join(x for n, x in enumerate(lines) if (r["doc_id"], n) not in gone)
+
+
+def test_a_line_with_one_changed_word_repeats_it(spark):
+    """Made-up lines: one word replaced, added or left out, whatever its length."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 10)))
+    texts, gone = [], []
+    for n in (8, 9, 30, 127, 128, 300):
+        for kind in range(4):
+            line = [word() for _ in range(n + (kind == 2))]
+            at = rng.randrange(len(line))
+            changed = [*line[:at], *([], ["internationals"[: 4 + n // 3]], [], line[at : at + 1])[kind], *line[at + 1 :]]
+            if kind == 3:  # as many words changed as the line allows, and one more
+                allowed = line_dedup.word_edits(n)
+                for i in range(allowed):
+                    changed[i * n // (allowed + 1)] = "other"
+                beyond = [*line]
+                for i in range(allowed + 1):
+                    beyond[-1 - i * n // (allowed + 2)] = f"more{i}"
+                texts += [" ".join(line), " ".join(changed), " ".join(beyond)]
+                gone += [0, 1, 0]
+            else:
+                texts += [" ".join(line), " ".join(changed)]
+                gone += [0, int(len(changed) >= 8)]
+    # Of few words, one is too much; so is one that is most of its line.
+    texts += ["colours of autumn leaves", "colours of summer leaves", "this is the key of my new host " + "x" * 90, "this is the key of my new host " + "y" * 90]
+    gone += [0, 0, 0, 0]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["n_dropped"] for r in line_dedup.drop_repeated_lines(spark, docs).collect()}
+    assert [got[i] for i in range(len(texts))] == gone
+
+
+def test_alike_lines_share_a_key_and_have_like_signatures():
+    rng = random.Random(7)
+    for n in range(3000):
+        edits = 1 + n % 3
+        a = [rng.choice(["a", "bc", "def", "gh"]) for _ in range(rng.choice([9, 12, 20, 130, 260]))]
+        if n % 2:
+            b = list(" ".join(a))
+            for _ in range(edits):
+                at = rng.randrange(len(b))
+                b[at : at + rng.randint(0, 1)] = rng.choice(["", " ", "a"])
+            b = "".join(b).split()
+        else:
+            b = list(a)
+            for _ in range(line_dedup.word_edits(len(a) - 5)):
+                at = rng.randrange(len(b))
+                b[at : at + rng.randint(0, 1)] = rng.choice([[], ["new"]])
+        if min(len(a), len(b)) >= line_dedup.FEWEST_WORDS:
+            shared = line_dedup.word_keys(a, edits) & line_dedup.word_keys(b, edits)
+            bits = line_dedup._word_signatures([a, b])
+            differing = np.bitwise_count(bits[0] ^ bits[1])
+            assert any(differing <= key & 63 for key in shared)
