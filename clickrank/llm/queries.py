@@ -13,11 +13,14 @@ from clickrank.llm import (
     library_tokens,
     line_dedup,
     packing,
+    phrases,
     quality_ranker,
     quality_rules,
     secret_scan,
     simhash,
+    span_dedup,
     token_files,
+    whitening,
 )
 from clickrank.session import work_path
 from clickrank.sources.tables import read_table
@@ -79,3 +82,19 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one that stays of all with the same text."""
     _, decided = exact_dedup.find_copies(spark, read_table(spark, data_dir, "documents"))
     return decided.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, and a digest of those left without passages of 13 words or more that an earlier one has."""
+    found = span_dedup.drop_repeated_spans(read_table(spark, data_dir, "documents"), words=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 whitened components with the largest variance."""
+    return whitening.whitened_embeddings(spark, read_table(spark, data_dir, "embeddings"), components=16)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.find_phrases(spark, read_table(spark, data_dir, "documents"), least=30, top=2000)
