@@ -122,15 +122,45 @@ def _vocabulary(texts: DataFrame, table: np.ndarray, seed: int) -> DataFrame:
 
 
 def _phrase_counts(edges: DataFrame, least: int) -> DataFrame:
-    """(codes, a): every phrase of one to four words that occurs ``least`` times or more, by summing what flows out of it."""
-    flow = edges.repartition("w1", "w2")  # the sums over the first three and two words need no other shuffle
-    out = []
-    for length in range(LONGEST, 0, -1):
-        words = _WORDS[:length]
-        flow = flow.groupBy(*words).agg(F.sum("n").alias("n"))
-        found = flow.filter((F.col(words[-1]) != 0) & (F.col("n") >= least))
-        out.append(found.select(F.array(*words).alias("codes"), F.col("n").alias("a")))
-    return out[0].union(out[1]).union(out[2]).union(out[3])
+    """(codes, a): every phrase of one to four words that occurs ``least`` times or more, by summing what flows out of it.
+
+    Edges are dealt out by their first two words and sorted, so those of one
+    phrase follow each other and only a running sum is held per length.  A single
+    word's edges lie in many tasks, whose sums are added up afterwards.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, tuple[np.ndarray, int]] = {}
+
+        def rows(length: int, phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            counts = (phrases[:, -1] != 0) & ((n >= least) | (length == 1))
+            phrases, n = phrases[counts], n[counts]
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(phrases.ravel()), length).cast(pa.list_(pa.int64()))
+            return pa.record_batch([lists, pa.array(n)], names=["codes", "n"])
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            *words, n = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            new = np.zeros(len(n), bool)
+            new[0] = True
+            for length in range(1, LONGEST + 1):
+                new[1:] |= words[length - 1][1:] != words[length - 1][:-1]
+                first = np.flatnonzero(new)
+                phrases, sums = np.column_stack([w[first] for w in words[:length]]), np.add.reduceat(n, first)
+                if length in held:
+                    phrase, before = held[length]
+                    if (phrase == phrases[0]).all():
+                        sums[0] += before
+                    else:
+                        phrases, sums = np.vstack([phrase, phrases]), np.append(before, sums)
+                held[length] = phrases[-1], sums[-1]
+                yield rows(length, phrases[:-1], sums[:-1])
+        for length, (phrase, before) in held.items():
+            yield rows(length, phrase[None], np.array([before]))
+
+    flow = edges.repartition("w1", "w2").sortWithinPartitions(*_WORDS).mapInArrow(run, "codes array<long>, n long")
+    return flow.groupBy("codes").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
 
 
 def _scored(counts: DataFrame) -> DataFrame:
@@ -195,6 +225,9 @@ def find_phrases(
         .select("codes", "lang", F.array_join("spelled.word", " ").alias("phrase"))
     )
     totals = words.filter("code IS NULL").select("lang", "n")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = chosen.join(spelled, "codes").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    # The best of each share of a language's phrases come first, so that no task ranks them all.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    ranked = chosen.join(spelled, "codes").withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    for group in (["lang", "share"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).filter(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
