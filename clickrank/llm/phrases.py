@@ -7,8 +7,9 @@ shorter ones that end there with a piece of text.  A phrase whose flow runs on
 into one longer phrase, or nearly so, is merged with it.
 
 Most edges are rare, and phrases below the least count are of no interest.  So
-a first pass adds up words and pairs in a bit table of fixed size.  Where a
-pair is certain to be too rare, no phrase can span it, and edges end there.
+words, pairs and then triples of frequent pairs are added up in a bit table of
+fixed size first.  Where one of them is certain to be too rare, no phrase can
+span it, and edges end there.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from clickrank.llm.word_codes import CodedWords, coded_words, mixed, phrase_code
 from clickrank.session import work_path
 
 LONGEST = 4
-#: The table of frequent words and pairs has 2 ** 27 bits, 16 MB, whatever the size of the texts.
+#: The table of frequent words, pairs and triples has 2 ** 27 bits, 16 MB, whatever the size of the texts.
 TABLE_BITS = 27
 SLICE = 8_000_000
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -43,47 +44,57 @@ def _language_words(batch: pa.RecordBatch, seed: int) -> Iterator[tuple[pa.Array
         yield languages, words
 
 
-def _buckets(words: CodedWords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The table's bit for every word and for every word with its next one, and whether these two are in one piece."""
-    shift = np.uint64(64 - TABLE_BITS)
-    one_piece = words.pieces[1:] == words.pieces[:-1]
-    return mixed(words.codes, 1) >> shift, phrase_codes(words.codes, 2) >> shift, one_piece
+def _buckets(words: CodedWords, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The table's bit for every ``length`` words in a row, and whether these are in one piece."""
+    bucket = phrase_codes(words.codes, length) >> np.uint64(64 - TABLE_BITS)
+    return bucket, words.pieces[: len(bucket)] == words.pieces[length - 1 :]
 
 
-def _frequent_table(texts: DataFrame, least: int, seed: int) -> np.ndarray:
-    """One bit per bucket, set where the words and pairs in it occur ``least`` times or more together."""
+def _in_table(table: np.ndarray, words: CodedWords, length: int) -> np.ndarray:
+    """Whether every ``length`` words in a row are in one piece and may be frequent; False where the words run out."""
+    buckets, one_piece = _buckets(words, length)
+    found = table[buckets >> np.uint64(3)] >> (buckets & np.uint64(7)).astype(np.uint8) & 1 == 1
+    return np.append(found & one_piece, np.zeros(len(words.codes) - len(found) + LONGEST, bool))
+
+
+def _add_frequent(texts: DataFrame, table: np.ndarray, lengths: list[int], least: int, seed: int) -> np.ndarray:
+    """The table with a bit more for every bucket whose phrases occur ``least`` times or more together.
+
+    Phrases of three words only count where both their pairs are in the table.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words in _language_words(batch, seed):
-                single, pair, one_piece = _buckets(words)
-                found, n = np.unique(np.concatenate([single, pair[one_piece]]), return_counts=True)
+                buckets = []
+                for length in lengths:
+                    bucket, possible = _buckets(words, length)
+                    if length > 2:
+                        pairs = _in_table(table, words, 2)
+                        possible = possible & pairs[: len(bucket)] & pairs[1 : len(bucket) + 1]
+                    buckets.append(bucket[possible])
+                found, n = np.unique(np.concatenate(buckets), return_counts=True)
                 yield pa.record_batch([pa.array(found.astype(np.int32)), pa.array(n.astype(np.int32))], names=["bucket", "n"])
 
     full = texts.mapInArrow(run, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     bytes_ = full.groupBy(F.shiftright("bucket", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, bucket & 7)")).alias("bits")).toArrow()
-    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
-    table[bytes_["at"].to_numpy()] = bytes_["bits"].to_numpy()
-    return table
-
-
-def _in_table(table: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    return table[buckets >> np.uint64(3)] >> (buckets & np.uint64(7)).astype(np.uint8) & 1 == 1
+    out = table.copy()
+    out[bytes_["at"].to_numpy()] |= bytes_["bits"].to_numpy().astype(np.uint8)
+    return out
 
 
 def _edges(texts: DataFrame, table: np.ndarray, seed: int) -> DataFrame:
-    """(w1 .. w4, n): the words from each place on, 0 beyond the end of a piece or a pair that is too rare."""
+    """(w1 .. w4, n): the words from each place on, 0 beyond the end of a piece or of what may be frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words in _language_words(batch, seed):
-                single, pair, one_piece = _buckets(words)
-                goes_on = np.append(one_piece & _in_table(table, pair), np.zeros(LONGEST, bool))
+                single, pair, triple = (_in_table(table, words, length) for length in (1, 2, 3))
                 codes = np.append(words.codes, np.zeros(LONGEST, np.uint64))
-                at = np.flatnonzero(_in_table(table, single))
+                at = np.flatnonzero(single)
                 columns, reached = [codes[at]], np.ones(len(at), bool)
                 for i in range(1, LONGEST):
-                    reached = reached & goes_on[at + i - 1]
+                    reached = reached & (triple[at + i - 2] if i > 1 else pair[at])
                     columns.append(np.where(reached, codes[at + i], np.uint64(0)))
                 hashed = columns[0]
                 for column in columns[1:]:
@@ -105,7 +116,7 @@ def _vocabulary(texts: DataFrame, table: np.ndarray, seed: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for languages, words in _language_words(batch, seed):
-                at = np.flatnonzero(_in_table(table, _buckets(words)[0]))
+                at = np.flatnonzero(_in_table(table, words, 1))
                 code, first = np.unique(words.codes[at], return_index=True)
                 at = at[first]
                 spelled = [words.raw[a:b].tobytes().decode() for a, b in zip(words.begins[at], words.ends[at])]
@@ -207,13 +218,15 @@ def find_phrases(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     while True:
-        table, path = _frequent_table(texts, least, seed), work_path(spark, "phrases")
+        table = _add_frequent(texts, np.zeros(1 << TABLE_BITS - 3, np.uint8), [1, 2], least, seed)
+        path = work_path(spark, "phrases")
         _vocabulary(texts, table, seed).write.parquet(f"{path}/words")
         words = spark.read.parquet(f"{path}/words")
         # Two words with one code would be counted as one: then all codes are drawn anew.
         if words.filter("code IS NOT NULL").groupBy("code").count().filter("count > 1").isEmpty():
             break
         seed += 1
+    table = _add_frequent(texts, table, [3], least, seed)
     _phrase_counts(_edges(texts, table, seed), least).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
 

@@ -58,8 +58,12 @@ def coded_words(texts: pa.Array, gaps: bytes, breaks: bytes = b"\n", lower: bool
     begins, ends = edges[::2], edges[1::2]
     starts = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
     # A word's number is a polynomial of its bytes: a difference of running sums, scaled back to the word's start.
-    running = np.concatenate([[np.uint64(0)], np.cumsum(_powers(_ODD, len(raw)) * (raw.astype(np.uint64) + np.uint64(1)), dtype=np.uint64)])
-    codes = (running[ends] - running[begins]) * _powers(pow(_ODD, -1, 1 << 64), len(raw) + 1)[begins]
+    running = raw.astype(np.uint64)
+    running += np.uint64(1)
+    running *= _powers(_ODD, len(raw))
+    np.cumsum(running, out=running)
+    before = np.where(begins > 0, running[begins - 1], np.uint64(0))
+    codes = (running[ends - 1] - before) * _powers(pow(_ODD, -1, 1 << 64), len(raw))[begins]
     return CodedWords(
         raw, begins, ends, np.searchsorted(starts, begins, side="right"), np.cumsum(kinds == 2)[begins], mixed(codes)
     )
