@@ -29,7 +29,7 @@ from clickrank.session import work_path
 LONGEST = 4
 #: The table of frequent words, pairs and triples has 2 ** 27 bits, 16 MB, whatever the size of the texts.
 TABLE_BITS = 27
-SLICE = 8_000_000
+SLICE = 4_000_000
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 

@@ -65,7 +65,7 @@ def coded_words(texts: pa.Array, gaps: bytes, breaks: bytes = b"\n", lower: bool
     before = np.where(begins > 0, running[begins - 1], np.uint64(0))
     codes = (running[ends - 1] - before) * _powers(pow(_ODD, -1, 1 << 64), len(raw))[begins]
     return CodedWords(
-        raw, begins, ends, np.searchsorted(starts, begins, side="right"), np.cumsum(kinds == 2)[begins], mixed(codes)
+        raw, begins, ends, np.searchsorted(starts, begins, side="right"), np.cumsum(kinds == 2, dtype=np.int32)[begins], mixed(codes)
     )
 
 
