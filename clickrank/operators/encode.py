@@ -2,9 +2,8 @@
 target index, population-deviation scaling and one-hot indicators.
 
 Each encoder learns a small state table with Spark (a vocabulary or a map
-from value to number) and applies it with a join.  The state's row count is
-measured when it is fitted; the join is broadcast only when that count is
-below ``BROADCAST_ROWS``, otherwise Spark shuffles both sides.
+from value to number), stores it, and applies it with a join.  Spark knows the
+stored table's size and broadcasts it only if it is small enough.
 """
 
 from __future__ import annotations
@@ -12,16 +11,12 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+from pyspark.ml.feature import OneHotEncoder as IndexEncoder
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on, rows: int, how: str = "left") -> DataFrame:
-    """Join a fitted lookup table, broadcasting it only when its measured size allows."""
-    side = F.broadcast(lookup) if rows <= BROADCAST_ROWS else lookup
-    return df.join(side, on, how)
+from clickrank.sources.tables import stored
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -46,7 +41,7 @@ def vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def apply_codes(
-    df: DataFrame, state: DataFrame, cols: Sequence[str], rows: int, unseen: int | None = -1
+    df: DataFrame, state: DataFrame, cols: Sequence[str], unseen: int | None = -1
 ) -> DataFrame:
     """Replace each column by its code; values absent from the state get ``unseen``."""
     out = df
@@ -56,7 +51,7 @@ def apply_codes(
         lk = state.filter(F.col("column") == c).select(
             F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__c_{c}")
         )
-        out = lookup_join(out, lk, out[c].cast("string") == F.col(f"__v_{c}"), rows)
+        out = out.join(lk, out[c].cast("string") == F.col(f"__v_{c}"), "left")
         code = F.col(f"__c_{c}")
         if unseen is not None:
             code = F.coalesce(code, F.lit(unseen))
@@ -68,7 +63,6 @@ class _Fitted:
     """Common save/load of a state table plus JSON parameters."""
 
     state: DataFrame | None = None
-    rows: int = 0
 
     def _params(self) -> dict:
         return {}
@@ -80,16 +74,13 @@ class _Fitted:
     def save(self, path: str) -> None:
         self._require()
         self.state.write.parquet(f"{path}/state")
-        params = dict(self._params(), rows=self.rows)
         spark = self.state.sparkSession
-        spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.text(f"{path}/params")
+        spark.createDataFrame([(json.dumps(self._params()),)], "params string").coalesce(1).write.text(f"{path}/params")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str):
-        params = json.loads(spark.read.text(f"{path}/params").first()[0])
-        obj = cls(**{k: v for k, v in params.items() if k != "rows"})
+        obj = cls(**json.loads(spark.read.text(f"{path}/params").first()[0]))
         obj.state = spark.read.parquet(f"{path}/state")
-        obj.rows = params["rows"]
         return obj
 
 
@@ -107,13 +98,12 @@ class OrdinalEncoder(_Fitted):
         return {"cols": self.cols, "unseen": self.unseen}
 
     def fit(self, df: DataFrame) -> OrdinalEncoder:
-        self.state = vocabulary(df, [c for c in self.cols if c in df.columns]).cache()
-        self.rows = self.state.count()
+        self.state = stored(vocabulary(df, [c for c in self.cols if c in df.columns]), "vocabulary")
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
         self._require()
-        return apply_codes(df, self.state, self.cols, self.rows, self.unseen)
+        return apply_codes(df, self.state, self.cols, self.unseen)
 
 
 class FrequencyEncoder(_Fitted):
@@ -132,12 +122,8 @@ class FrequencyEncoder(_Fitted):
             F.count(F.lit(1)).alias("n")
         )
         total = F.broadcast(df.agg(F.count(F.lit(1)).alias("_t")))
-        self.state = (
-            counts.crossJoin(total)
-            .select("column", "value", (F.col("n") / F.col("_t")).alias("code"))
-            .cache()
-        )
-        self.rows = self.state.count()
+        shares = counts.crossJoin(total).select("column", "value", (F.col("n") / F.col("_t")).alias("code"))
+        self.state = stored(shares, "frequencies")
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -149,7 +135,7 @@ class FrequencyEncoder(_Fitted):
             lk = self.state.filter(F.col("column") == c).select(
                 F.col("value").alias("__v"), F.col("code").alias("__f")
             )
-            out = lookup_join(out, lk, out[c].cast("string") == F.col("__v"), self.rows)
+            out = out.join(lk, out[c].cast("string") == F.col("__v"), "left")
             target = c if self.replace else f"{c}{self.suffix}"
             out = out.withColumn(target, F.coalesce(F.col("__f"), F.lit(0.0))).drop("__v", "__f")
         return out
@@ -169,8 +155,7 @@ class StandardScaler(_Fitted):
         aggs = []
         for c in self.cols:
             aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__std")]
-        self.state = df.agg(*aggs).cache()
-        self.rows = 1
+        self.state = stored(df.agg(*aggs), "means")
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -185,54 +170,64 @@ class StandardScaler(_Fitted):
 
 
 class OneHotEncoder(_Fitted):
-    """One 0/1 column per training value, in sorted order; unseen values give all zeros.
+    """Indicators of each column's training values, in sorted order; unseen values give all zeros.
 
-    The vocabulary is small by nature (category values) and is read back to
-    name the output columns; its size is checked at fit time.
+    ``vectors`` adds them as one sparse vector, whatever the number of values.
+    ``indicator_columns`` names one column per value, for tables of few values.
     """
 
-    def __init__(self, cols: Sequence[str], max_values: int = 1000, vocab: dict | None = None):
+    def __init__(self, cols: Sequence[str]):
         self.cols = list(cols)
-        self.max_values = max_values
-        self.vocab = vocab or {}
+        self._names: dict[str, list[str]] | None = None
 
     def _params(self):
-        return {"cols": self.cols, "max_values": self.max_values, "vocab": self.vocab}
+        return {"cols": self.cols}
 
     def fit(self, df: DataFrame) -> OneHotEncoder:
-        self.state = vocabulary(df, self.cols).cache()
-        self.rows = self.state.count()
-        if self.rows > self.max_values:
-            raise ValueError(f"one-hot vocabulary has {self.rows} values (limit {self.max_values})")
-        vocab: dict[str, list[str]] = {c: [] for c in self.cols}
-        for r in self.state.orderBy("column", "code").collect():
-            vocab[r["column"]].append(r["value"])
-        self.vocab = vocab
+        self.state = stored(vocabulary(df, self.cols), "vocabulary")
+        self._names = None
         return self
 
+    def vectors(self, df: DataFrame, out: str = "onehot") -> DataFrame:
+        """Add ``out``, a sparse vector with one place per training value of each column in turn."""
+        self._require()
+        sizes = {r["column"]: r["n"] for r in self.state.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+        kept = df.withColumns({f"_code_{c}": F.col(c) for c in self.cols})
+        state = self.state.withColumn("column", F.concat(F.lit("_code_"), "column"))
+        coded = apply_codes(kept, state, [f"_code_{c}" for c in self.cols], unseen=None)
+        parts = []
+        for c in self.cols:
+            n = sizes.get(c, 0)
+            # one more code than values stands for unseen ones; the last code has no place of its own
+            meta = {"ml_attr": {"type": "nominal", "num_vals": n + 1}}
+            coded = coded.withColumn(f"_code_{c}", F.coalesce(f"_code_{c}", F.lit(n)).cast("double").alias(f"_code_{c}", metadata=meta))
+            parts.append(f"_hot_{c}")
+        encoder = IndexEncoder(inputCols=[f"_code_{c}" for c in self.cols], outputCols=parts, dropLast=True)
+        hot = encoder.fit(coded).transform(coded)
+        return VectorAssembler(inputCols=parts, outputCol=out).transform(hot).drop(*parts, *(f"_code_{c}" for c in self.cols))
+
+    def vocabulary(self) -> dict[str, list[str]]:
+        """The training values of every column, brought to the driver to name columns by them."""
+        self._require()
+        if self._names is None:
+            self._names = {c: [] for c in self.cols}
+            for r in self.state.orderBy("column", "code").collect():
+                self._names[r["column"]].append(r["value"])
+        return self._names
+
     def output_names(self) -> list[str]:
-        return [f"{c}={v}" for c in self.cols for v in self.vocab.get(c, [])]
+        return [f"{c}={v}" for c, values in self.vocabulary().items() for v in values]
 
     def indicator_columns(self) -> list:
-        self._require_vocab()
         return [
             F.coalesce((F.col(c).cast("string") == F.lit(v)).cast("double"), F.lit(0.0)).alias(f"{c}={v}")
-            for c in self.cols
-            for v in self.vocab[c]
+            for c, values in self.vocabulary().items()
+            for v in values
         ]
 
-    def _require_vocab(self):
-        if not self.vocab:
-            raise RuntimeError("OneHotEncoder: transform called before fit")
-
     def transform(self, df: DataFrame) -> DataFrame:
         return df.select("*", *self.indicator_columns())
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str):
-        obj = super().load(spark, path)
-        return obj
-
 
 def index_labels(df: DataFrame, col: str) -> DataFrame:
     """Sorted class list of ``col`` with 0-based indices: (label, label_index)."""

@@ -32,6 +32,17 @@ SEQ = "seq"
 # --------------------------------------------------------------------------
 
 
+def with_time(events: DataFrame) -> DataFrame:
+    """The log with a time column.  A log without one gets null times: its order
+    is then the file order alone, and spans and rates over time come to nothing."""
+    return events if TS in events.columns else events.withColumn(TS, F.lit(None).cast("timestamp_ntz"))
+
+
+def text_or_unknown(events: DataFrame, name: str) -> Column:
+    """A text column, or ``Unknown`` in every row of a log that lacks it."""
+    return F.col(name) if name in events.columns else F.lit("Unknown")
+
+
 def value_counts(
     events: DataFrame,
     dims: Mapping[str, Column],
@@ -136,7 +147,7 @@ def sequence_events(
         F.col(ts).isNull(), F.col(ts), F.col(seq)
     )
     staged = (
-        events.withColumn("_chunk", order_chunk(ts, seq))
+        (events if ts in events.columns else with_time(events)).withColumn("_chunk", order_chunk(ts, seq))
         .withColumn("_pos", F.row_number().over(w_in))
         .withColumn("_prev", F.lag(ts).over(w_in))
     )
@@ -193,6 +204,8 @@ def prepare_events(
     if anonymous is not None:
         df = df.withColumn(key, F.coalesce(F.col(key), F.lit(anonymous)))
     for c, (value, tokens) in (text_fill or {}).items():
+        if c not in df.columns:
+            continue
         cond = F.col(c).isNull()
         if tokens:
             cond = cond | F.col(c).isin(list(tokens))
@@ -213,8 +226,8 @@ def prepare_events(
 def activity_overview(events: DataFrame, key: str = KEY) -> DataFrame:
     """Counts, modes (first-seen ties), first/last action and action entropy per user."""
     vc = value_counts(
-        events,
-        {"action": F.col("action"), "device": F.col("device_type")},
+        with_time(events),
+        {"action": F.col("action"), "device": text_or_unknown(events, "device_type")},
         key=key,
         order=event_order(TS, SEQ),
     )
@@ -243,7 +256,7 @@ def entropy_profile(events: DataFrame, key: str = KEY) -> DataFrame:
 def first_last(events: DataFrame, key: str = KEY) -> DataFrame:
     """First and last action in event order, with the seq of those events."""
     o = event_order(TS, SEQ)
-    return events.groupBy(key).agg(
+    return with_time(events).groupBy(key).agg(
         F.min_by(F.struct(F.col("action"), F.col(SEQ)), o).alias("f"),
         F.max_by(F.struct(F.col("action"), F.col(SEQ)), o).alias("l"),
     ).select(
@@ -258,8 +271,8 @@ def first_last(events: DataFrame, key: str = KEY) -> DataFrame:
 def top_values_first_seen(events: DataFrame, key: str = KEY) -> DataFrame:
     """Most frequent action and device per user, ties to the value seen first."""
     vc = value_counts(
-        events,
-        {"action": F.col("action"), "device": F.col("device_type")},
+        with_time(events),
+        {"action": F.col("action"), "device": text_or_unknown(events, "device_type")},
         key=key,
         order=event_order(TS, SEQ),
     )
@@ -275,9 +288,9 @@ def activity_span(events: DataFrame, key: str = KEY, high_activity: int = 50) ->
     """Span, mean gap, daily and per-second rates, diversity ratios, high-activity flag."""
     arr = F.array(
         F.struct(F.lit("action").alias("dim"), F.col("action").alias("value")),
-        F.struct(F.lit("device").alias("dim"), F.col("device_type").alias("value")),
+        F.struct(F.lit("device").alias("dim"), text_or_unknown(events, "device_type").alias("value")),
     )
-    exploded = events.select(key, F.col(TS).alias("ts"), F.inline(arr))
+    exploded = with_time(events).select(key, F.col(TS).alias("ts"), F.inline(arr))
     is_a = F.col("dim") == "action"
     vc = exploded.groupBy(key, "dim", "value").agg(
         F.count(F.lit(1)).alias("cnt"),
@@ -508,16 +521,22 @@ def full_profile(events: DataFrame, key: str = KEY, high_activity: int = 50) ->
     table feeds counts, modes (first-seen ties), first/last action and entropy;
     time bounds ride along on the action rows.  The recency anchor is the
     latest time over all events, the anonymous pseudo-user included.
+
+    A log may lack columns.  Without times, events are in file order, both
+    session bounds are ``Unknown``, and spans, gaps, daily counts and time-of-day
+    flags are 0.  Without devices, the most used one is ``Unknown``.  Features
+    that only count or add up a column that is not there are left out.
     """
+    timed, given = TS in events.columns, set(events.columns)
+    events = with_time(events)
+    secs = F.col("secs_elapsed") if "secs_elapsed" in given else F.lit(0.0)
     o = event_order(TS, SEQ)
     arr = F.array(
         F.struct(F.lit("action").alias("dim"), F.col("action").alias("value")),
-        F.struct(F.lit("type").alias("dim"), F.col("action_type").alias("value")),
-        F.struct(F.lit("device").alias("dim"), F.col("device_type").alias("value")),
-    )
-    exploded = events.select(
-        key, o.alias("ord"), F.col(TS).alias("ts"), F.col("secs_elapsed").alias("secs"), F.inline(arr)
+        F.struct(F.lit("type").alias("dim"), text_or_unknown(events, "action_type").alias("value")),
+        F.struct(F.lit("device").alias("dim"), text_or_unknown(events, "device_type").alias("value")),
     )
+    exploded = events.select(key, o.alias("ord"), F.col(TS).alias("ts"), secs.alias("secs"), F.inline(arr))
     is_a = F.col("dim") == "action"
     vc = exploded.groupBy(key, "dim", "value").agg(
         F.count(F.lit(1)).alias("cnt"),
@@ -547,6 +566,12 @@ def full_profile(events: DataFrame, key: str = KEY, high_activity: int = 50) ->
     d = per_user.crossJoin(anchor)
     span = span_rate_columns(high_activity)
     duration = span[2]
+    bounds = ["session_start", "session_end"]
+    counted = {
+        "action_type": ["unique_action_types"],
+        "device_type": ["unique_devices", "device_diversity_ratio"],
+        "secs_elapsed": ["total_secs_elapsed", "avg_secs_elapsed"],
+    }
     return d.select(
         key,
         F.col("n").alias("total_actions"),
@@ -557,8 +582,7 @@ def full_profile(events: DataFrame, key: str = KEY, high_activity: int = 50) ->
         "first_action",
         "last_action",
         "most_used_device",
-        "session_start",
-        "session_end",
+        *(bounds if timed else [F.lit("Unknown").alias(b) for b in bounds]),
         duration,
         span[3],
         F.coalesce(seconds_between(F.col("session_end"), F.col("anchor")), F.lit(0.0)).alias(
@@ -573,7 +597,7 @@ def full_profile(events: DataFrame, key: str = KEY, high_activity: int = 50) ->
         span[6],
         span[7],
         span[8],
-    )
+    ).drop(*(f for column, features in counted.items() if column not in given for f in features))
 
 
 def share_within_key(events: DataFrame, col: str, key: str = KEY) -> DataFrame:

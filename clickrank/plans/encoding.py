@@ -18,7 +18,7 @@ from clickrank.operators.encode import (
 from clickrank.operators.users import fill_user_categories
 from clickrank.plans.serving import serving_inputs
 from clickrank.session import work_path
-from clickrank.sources.tables import read_table
+from clickrank.sources.tables import read_table, stored
 
 
 def _ordinal_ready(df: DataFrame) -> DataFrame:
@@ -56,8 +56,7 @@ def label_encoding_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(read_table(spark, data_dir, "test_users").select(*cols).withColumn("split", F.lit("test")))
     )
     both = _label_code_ready(both)
-    state = vocabulary(both, LABEL_CODE_COLUMNS).cache()
-    coded = apply_codes(both, state, LABEL_CODE_COLUMNS, rows=state.count())
+    coded = apply_codes(both, stored(vocabulary(both, LABEL_CODE_COLUMNS), "vocabulary"), LABEL_CODE_COLUMNS)
     return coded.select("id", "split", *LABEL_CODE_COLUMNS)
 
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickrank.functions.vocab import NULL_TOKENS
+from clickrank.session import work_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,36 +69,81 @@ def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A header CSV with a declared schema; missing-value tokens read as nulls."""
-    df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return null_missing_tokens(df)
+# Types of the numeric and time columns in exported CSV files; all others are text.
+CSV_TYPES = {
+    "age": "double",
+    "secs_elapsed": "double",
+    "seq": "bigint",
+    "signup_flow": "int",
+    "timestamp": "timestamp_ntz",
+    "timestamp_first_active": "bigint",
+}
+
+
+def _scan_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None, required: Sequence[str], name: str) -> DataFrame:
+    """Header CSV files whose columns are named alike; text arrives as it is, quotes inside it doubled."""
+    paths = [path] if isinstance(path, str) else list(path)
+    options = {"header": True, "escape": '"'}
+    if schema is None:
+        columns = spark.read.options(**options).csv(paths).columns
+        if not columns:
+            raise ValueError(f"{name} is empty")
+        schema = ", ".join(f"`{c}` {CSV_TYPES.get(c, 'string')}" for c in columns)
+    # without an enforced schema, a file whose header differs is an error, not a shifted table
+    df = spark.read.schema(schema).options(**options, enforceSchema=False).csv(paths)
+    return require_schema(df, required, name) if required else df
+
+
+def read_csv_table(
+    spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None, required: Sequence[str] = (), name: str = "CSV input"
+) -> DataFrame:
+    """A header CSV; missing-value tokens read as nulls.
+
+    Without a schema the header names the columns and ``CSV_TYPES`` their types.
+    With ``required`` columns, a file without rows or without one of them is an error.
+    """
+    return null_missing_tokens(_scan_csv(spark, path, schema, required, name))
 
 
-def stream_path(data_dir: str, name: str) -> str:
+def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """A path a file stream can read for table ``name``.
 
     A table stored as a folder of files is read as that folder.  A table
     stored as a single file is matched by a one-file glob pattern, because
     file streams list a folder or a pattern, never a bare file.
     """
-    import os
-
     path = table_path(data_dir, name)
-    if "://" in path or os.path.isdir(path):
+    if is_folder(spark, path):
         return path
     return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def read_events_csv(spark: SparkSession, path: str, schema: T.StructType, seq: str = "seq") -> DataFrame:
-    """A header CSV click log with ``seq`` attached at the scan as its file order.
+def read_events_csv(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    schema: T.StructType | None = None,
+    seq: str = "seq",
+    required: Sequence[str] = (),
+) -> DataFrame:
+    """A click log in one or more header CSV files, with ``seq``: each row's place in the whole log, from 0.
 
-    ``monotonically_increasing_id`` grows with the input split and the row
-    within it, so for files read in path order it follows file order; it is
-    taken directly on the scan, before any shuffle can reorder rows.
+    Files follow each other by name, and rows by line, however the log was cut.
+    Spark reads a large file in several splits, each in one task.  The log is
+    stored as Parquet with every row's split and its place there; a split then
+    starts after the rows of all splits before it.
     """
-    df = spark.read.schema(schema).option("header", True).csv(path)
-    return null_missing_tokens(df).withColumn(seq, F.monotonically_increasing_id())
+    lines = _scan_csv(spark, path, schema, required, "click log")
+    place = {"_file": F.col("_metadata.file_path"), "_from": F.col("_metadata.file_block_start"), "_line": F.monotonically_increasing_id()}
+    stored_at = work_path(spark, "click-log")
+    null_missing_tokens(lines.select("*", *(c.alias(n) for n, c in place.items()))).write.parquet(stored_at)
+    stored = spark.read.parquet(stored_at)
+    # one row per split: the only window over all of them is this small
+    before = F.sum("_rows").over(Window.orderBy("_file", "_from").rowsBetween(Window.unboundedPreceding, -1))
+    starts = (
+        stored.groupBy("_file", "_from").agg(F.min("_line").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+        .select("_file", "_from", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    )
+    return stored.join(starts, ["_file", "_from"]).select(*lines.columns, (F.col("_line") + F.col("_shift")).alias(seq))
 
 
 def write_features(df: DataFrame, path: str, fmt: str = "parquet", key: str | None = "id") -> None:
@@ -108,7 +154,7 @@ def write_features(df: DataFrame, path: str, fmt: str = "parquet", key: str | No
         out = out.repartitionByRange(key).sortWithinPartitions(key)
     writer = out.write
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -122,6 +168,14 @@ def read_features(spark: SparkSession, path: str, fmt: str = "parquet", label: s
     return df
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written to a new place in the working folder and read back: computed
+    once, safe when executors are lost, and of a size that Spark knows."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -134,6 +188,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of ``path`` (empty when it does not exist)."""
     p, fs = _fs_path(spark, path)

@@ -73,5 +73,5 @@ def session_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's action count and total seconds after the whole click log has
     streamed through a checkpointed aggregation."""
     out = work_path(spark, "session-totals-stream")
-    updates = run_totals_stream(spark, stream_path(data_dir, "sessions"), out)
+    updates = run_totals_stream(spark, stream_path(spark, data_dir, "sessions"), out)
     return read_totals(spark, updates)
