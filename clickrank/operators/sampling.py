@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import stable_hash_key, stable_hash_unit
+from clickrank.operators.neighbours import nearest_in_class
+from clickrank.sources.tables import stored
 
 HASH_BUCKET_BITS = 8
 # synthetic copies of one row expanded per task
@@ -105,98 +107,31 @@ def with_class_weights(df: DataFrame, label: str, weight_col: str = "weight") ->
 
 
 # --------------------------------------------------------------------------
-# Synthetic oversampling (SMOTE) with exact same-class neighbours
+# Synthetic oversampling (SMOTE) between same-class neighbours
 # --------------------------------------------------------------------------
 
 
-def _ranked_vectors(rows: DataFrame, label: str, key: str, features: list[str], sort_col: str, k: int) -> DataFrame:
-    """Distinct feature vectors of each class with their ``k`` smallest keys, an
-    id ``v``, the 0-based ``rank`` along ``sort_col`` within the class, and the
-    class's number of vectors, ``size``.
+def near_neighbours(df: DataFrame, label: str, key: str, features: list[str], k: int = 5, window: int = 32) -> DataFrame:
+    """Up to ``k`` near same-class rows, found among those close along the feature with the widest range.
 
-    Ranks come from sorted ranges: a vector's place in its range plus the sizes
-    of the ranges before it.
+    Rows are sorted along it and compared within blocks of ``window`` ranks and
+    the two adjoining ones, so the cost per row does not grow with the class.
+    Output as of ``nearest_in_class``.
     """
-    by_key = Window.partitionBy(label, *features).orderBy(key)
-    # Spark applies this limit before the shuffle, so rows that tie do not pile up in one task
-    few = rows.withColumn("_r", F.row_number().over(by_key)).filter(F.col("_r") <= k)
-    vectors = few.groupBy(label, *features).agg(F.array_sort(F.collect_list(key)).alias("keys"))
-    order = [label, sort_col, *[c for c in features if c != sort_col]]
-    # the id holds the number of the range in its upper bits and the place in it in the lower 33
-    placed = vectors.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("v", F.monotonically_increasing_id()).checkpoint()
-    part = F.shiftright("v", 33)
-    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    starts = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("start"))
-    ranked = placed.withColumn("part", part).join(F.broadcast(starts), "part")
-    ranked = ranked.withColumn("_at", F.col("start") + F.col("v").bitwiseAND(F.lit((1 << 33) - 1))).drop("part", "start")
-    classes = ranked.groupBy(label).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("size"))
-    return ranked.join(F.broadcast(classes), label).withColumn("rank", F.col("_at") - F.col("_first")).drop("_at", "_first")
-
-
-def nearest_neighbours(
-    df: DataFrame,
-    label: str,
-    key: str,
-    features: list[str],
-    k: int = 5,
-    window: int = 32,
-    exact: bool = True,
-) -> DataFrame:
-    """Exact k nearest same-class rows by Euclidean distance, ties to the smaller key.
-
-    Rows with equal features have the same neighbours but for themselves, so the
-    search runs over distinct feature vectors, each with its k + 1 smallest keys.
-    Vectors are sorted within their class along the feature with the widest range
-    and compared with those of their own and the two adjoining rank blocks.  The
-    answer is exact when these blocks reach further than the farthest neighbour
-    on both sides (or to the class's end); other vectors are retried with blocks
-    four times wider, until all are resolved.  Output: key, label,
-    ``neighbours`` (array of keys, nearest first, min(k, class size - 1) long).
-
-    With ``exact`` False the first pass is accepted as it is: neighbours are the
-    k nearest among the ~3 * window vectors closest along the sort feature, an
-    approximation whose cost is bounded per vector.
-    """
-    from clickrank.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
     rows = df.select(key, label, *features)
     spans = rows.agg(*[(F.max(c) - F.min(c)).alias(c) for c in features]).first()
     sort_col = max(features, key=lambda c: spans[c] or 0.0)
-    ranked = _ranked_vectors(rows, label, key, features, sort_col, k + 1).checkpoint()
-    pending, done, w = ranked.select("v"), None, window
-    while True:
-        block = F.floor(F.col("rank") / w).cast("long")
-        around = F.explode(F.array(block - 1, block, block + 1)).alias("block")
-        # lowest and highest sort value among the vectors that a block is compared with
-        reach = ranked.select(label, around, sort_col).groupBy(label, "block").agg(
-            F.min(sort_col).alias("lo"), F.max(sort_col).alias("hi")
-        )
-        waiting = ranked.join(pending, "v")
-        queries = waiting.select("v", label, around, *[F.col(c).alias(f"q_{c}") for c in features])
-        others = ranked.select("keys", label, block.alias("block"), *features)
-        apart = F.sqrt(sum((F.col(f"q_{c}") - F.col(c)) ** 2 for c in features))
-        pairs = queries.join(others, [label, "block"]).select("v", apart.alias("d"), F.explode("keys").alias("c"))
-        nearest = pairs.withColumn("_r", F.row_number().over(Window.partitionBy("v").orderBy("d", "c"))).filter(F.col("_r") <= k + 1)
-        found = nearest.groupBy("v").agg(F.array_sort(F.collect_list(F.struct("d", "c"))).alias("nn"))
-        judged = waiting.withColumn("block", block).join(reach, [label, "block"]).join(found, "v")
-        farthest = F.element_at("nn", -1)["d"]
-        low_end, high_end = F.col("block") <= 1, (F.col("block") + 2) * w >= F.col("size")
-        settled = (
-            (low_end | (F.col("lo") < F.col(sort_col) - farthest))
-            & (high_end | (F.col("hi") > F.col(sort_col) + farthest))
-            & ((F.size("nn") == k + 1) | (low_end & high_end))
-        )
-        judged = judged.select("v", label, *features, "nn", (settled if exact else F.lit(True)).alias("settled")).checkpoint()
-        resolved = judged.filter("settled").select(label, *features, F.col("nn.c").alias("nn"))
-        done = resolved if done is None else done.unionByName(resolved)
-        pending = judged.filter(~F.col("settled")).select("v")
-        if pending.isEmpty():
-            break
-        w *= 4
-    return rows.join(done, [label, *features]).select(
-        key, label, F.slice(F.filter("nn", lambda c: c != F.col(key)), 1, k).alias("neighbours")
-    )
+    # the number of a sorted range in the upper bits, the place in it in the lower 33
+    order = [label, sort_col, key]
+    placed = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "sorted-rows")
+    block = F.floor(F.col("_at") / window)
+    asking = placed.select(F.col(key).alias("_q"), label, F.explode(F.array(block - 1, block, block + 1)).alias("_b"), *[F.col(c).alias(f"q_{c}") for c in features])
+    apart = F.sqrt(sum((F.col(f"q_{c}") - F.col(c)) ** 2 for c in features))
+    pairs = asking.join(placed.withColumn("_b", block), [label, "_b"]).filter(F.col("_q") != F.col(key)).select("_q", apart.alias("d"), F.col(key).alias("c"))
+    nearest = pairs.withColumn("_r", F.row_number().over(Window.partitionBy("_q").orderBy("d", "c"))).filter(F.col("_r") <= k)
+    found = nearest.groupBy("_q").agg(F.array_sort(F.collect_list(F.struct("d", "c"))).alias("nn"))
+    none = F.array().cast(f"array<{df.schema[key].dataType.simpleString()}>")
+    return rows.join(found, F.col(key) == F.col("_q"), "left").select(key, label, F.coalesce("nn.c", none).alias("neighbours"))
 
 
 def smote(
@@ -220,7 +155,7 @@ def smote(
     counts = base.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     top = counts.agg(F.max("_n").alias("_max"))
     need = counts.crossJoin(F.broadcast(top)).select(label, "_n", (F.col("_max") - F.col("_n")).alias("_need"))
-    nn = nearest_neighbours(base, label, key, features, k, exact=exact)
+    nn = (nearest_in_class if exact else near_neighbours)(base, label, key, features, k)
     ranked = rank_within_class(base, label, key, seed).join(F.broadcast(need), label)
     per_row = (F.floor(F.col("_need") / F.col("_n")) + F.when(F.col("class_rank") < F.col("_need") % F.col("_n"), 1).otherwise(0)).cast("int")
     src = ranked.withColumn("_copies", per_row).filter(F.col("_copies") > 0).join(nn.select(key, "neighbours"), key)

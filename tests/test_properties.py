@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrank.operators import sampling as S
+from clickrank.operators.neighbours import nearest_in_class
 from clickrank.plans import encoding, profiles, quality, users
 from clickrank.sources.tables import read_users
 
@@ -79,7 +80,7 @@ def test_exact_neighbours_match_brute_force(spark):
     points["solo"] = ("d", (3.0, 3.0, 3.0))
     rows = [(k, lab, *x) for k, (lab, x) in points.items()]
     df = spark.createDataFrame(rows, "id string, y string, f1 double, f2 double, f3 double")
-    got = {r["id"]: list(r["neighbours"]) for r in S.nearest_neighbours(df, "y", "id", ["f1", "f2", "f3"], 5, window=4).collect()}
+    got = {r["id"]: list(r["neighbours"]) for r in nearest_in_class(df, "y", "id", ["f1", "f2", "f3"], 5).collect()}
     assert got == brute_force_neighbours(points, 5)
 
 
@@ -91,10 +92,30 @@ def test_neighbours_where_most_rows_tie(spark):
         for i in range(400)
     }
     df = spark.createDataFrame([(k, lab, *x) for k, (lab, x) in points.items()], "id string, y string, f1 double, f2 double, f3 double")
-    got = {r["id"]: list(r["neighbours"]) for r in S.nearest_neighbours(df, "y", "id", ["f1", "f2", "f3"], 5, window=4).collect()}
+    got = {r["id"]: list(r["neighbours"]) for r in nearest_in_class(df, "y", "id", ["f1", "f2", "f3"], 5).collect()}
     assert got == brute_force_neighbours(points, 5)
 
 
+def test_neighbours_over_many_columns_where_most_rows_tie_in_some(spark, monkeypatch):
+    """Made-up users: seven in ten have no activity and tie there, but differ in their other columns."""
+    from clickrank.operators import neighbours
+
+    rnd = random.Random(9)
+    cols = [f"f{i}" for i in range(40)]
+    points = {}
+    for i in range(600):
+        active = rnd.random() > 0.7
+        x = [float(rnd.randint(0, 12)) for _ in range(20)] + [rnd.expovariate(1e-4) if active else 0.0 for _ in range(20)]
+        points[f"id{i:04d}"] = (rnd.choice("aaab"), tuple(x))
+    df = spark.createDataFrame([(k, lab, *x) for k, (lab, x) in points.items()], ", ".join(["id string", "y string", *(f"{c} double" for c in cols)]))
+    want = {k: [o for o in v] for k, v in brute_force_neighbours(points, 5).items()}
+    far = lambda key, others: [round(math.dist(points[key][1], points[o][1]), 6) for o in others]
+    for block in (1024, 7):  # the second cuts cells into several blocks
+        monkeypatch.setattr(neighbours, "BLOCK", block)
+        got = {r["id"]: list(r["neighbours"]) for r in nearest_in_class(df, "y", "id", cols, 5).collect()}
+        assert {k: far(k, v) for k, v in got.items()} == {k: far(k, v) for k, v in want.items()}
+
+
 def test_smote_balances_and_interpolates(spark):
     rows = [(f"a{i}", "a", float(i), float(i % 3), 0.0) for i in range(20)]
     rows += [(f"b{i}", "b", 100.0 + i, 1.0, 5.0) for i in range(8)]
@@ -119,8 +140,8 @@ def test_approximate_neighbours_recall(spark):
     rnd = random.Random(3)
     rows = [(f"p{i}", "a", rnd.random(), rnd.random() * 10, rnd.random() * 100) for i in range(400)]
     df = spark.createDataFrame(rows, "id string, y string, f1 double, f2 double, f3 double")
-    exact = {r["id"]: set(r["neighbours"]) for r in S.nearest_neighbours(df, "y", "id", ["f1", "f2", "f3"], 5).collect()}
-    approx = {r["id"]: set(r["neighbours"]) for r in S.nearest_neighbours(df, "y", "id", ["f1", "f2", "f3"], 5, exact=False).collect()}
+    exact = {r["id"]: set(r["neighbours"]) for r in nearest_in_class(df, "y", "id", ["f1", "f2", "f3"], 5).collect()}
+    approx = {r["id"]: set(r["neighbours"]) for r in S.near_neighbours(df, "y", "id", ["f1", "f2", "f3"], 5).collect()}
     hits = sum(len(exact[k] & approx[k]) for k in exact)
     assert hits / (5 * len(exact)) > 0.5
 
