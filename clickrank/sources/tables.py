@@ -176,7 +176,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, as Hadoop sees them."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -184,19 +185,28 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
-    p, fs = _fs_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
+def table_version(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """Sizes and times of the tables' files, as text that changes when a table does."""
+    out = []
+    for name in names:
+        p, fs = hadoop_path(spark, table_path(data_dir, name))
+        out.append(f"{name} {fs.getContentSummary(p).getLength()} {fs.getFileStatus(p).getModificationTime()}")
+    return "; ".join(out)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system it names."""
-    p, fs = _fs_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of ``path`` (empty when it does not exist)."""
-    p, fs = _fs_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     return [str(st.getPath()) for st in fs.listStatus(p) if st.isDirectory()]

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from clickrank.plans import profiles
 from clickrank.plans.serving import (
+    REJECTED,
     ServingBundle,
     score_request_frame,
     serving_inputs,
     train_serving_bundle,
 )
+from clickrank.sources.runs import RunStore
 from clickrank.streaming.requests import read_scored, run_scoring_stream
 from clickrank.streaming.sessions import read_totals, run_totals_stream
 
@@ -87,8 +89,8 @@ def test_request_stream_equals_batch_and_never_relogs(spark, small_dir, small_bu
     run_scoring_stream(spark, str(staged), bundle, out, max_files_per_trigger=1)
     for f in files[1:]:
         (staged / f"{f.parent.name}.parquet").write_bytes(f.read_bytes())
-    sinks = run_scoring_stream(spark, str(staged), bundle, out, max_files_per_trigger=1)
-    streamed = read_scored(spark, sinks["log"])
+    log = run_scoring_stream(spark, str(staged), bundle, out, max_files_per_trigger=1)
+    streamed = read_scored(log)
     assert streamed.count() == streamed.select("request_id").distinct().count()
     batch, rejected = score_request_frame(spark.read.parquet(f"{small_dir}/score_requests.parquet"), bundle)
     batch = batch.select("request_id", "top5", "top1_country")
@@ -169,12 +171,12 @@ def test_late_redeliveries_are_not_scored_again(spark, small_dir, small_bundle,
     run_scoring_stream(spark, source, bundle, out)
     later = requests.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 90 DAYS")).withColumn("age", F.lit(40.0))
     later.coalesce(1).write.mode("append").parquet(source)
-    sinks = run_scoring_stream(spark, source, bundle, out)
+    log = run_scoring_stream(spark, source, bundle, out)
     expected, rejected = score_request_frame(requests, bundle)
-    streamed = read_scored(spark, sinks["log"])
+    streamed = read_scored(log)
     expected = expected.select("request_id", "top5", "top1_country")
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
-    assert spark.read.parquet(sinks["rejected"]).count() == rejected.count()
+    assert log.read("rejected", REJECTED).count() == rejected.count()
 
 
 def test_successive_runs_add_to_one_log(spark, small_dir, small_bundle, tmp_path):
@@ -190,7 +192,20 @@ def test_successive_runs_add_to_one_log(spark, small_dir, small_bundle, tmp_path
     expected, rejected = score_request_frame(requests, bundle)
     assert len(first) < len(whole) == len(again) == expected.count()
     assert all(whole[i] == r for i, r in first.items())
-    assert spark.read.parquet(f"{folder}/rejected").count() == rejected.count()
+    assert RunStore(spark, folder).read("rejected", REJECTED).count() == rejected.count()
+
+
+def test_a_run_stopped_between_two_tables_leaves_no_trace(spark, tmp_path):
+    store = RunStore(spark, str(tmp_path))
+    rows = spark.range(3)
+    store.add("a", {"x": rows, "y": rows})
+    broken = rows.select(F.raise_error(F.lit("stopped for the test")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        store.add("b", {"x": rows, "y": broken})
+    assert store.read("x", "id long").count() == store.read("y", "id long").count() == 3
+    for _ in range(2):  # done again, and once more in vain
+        store.add("b", {"x": rows, "y": rows})
+    assert store.read("x", "id long").count() == store.read("y", "id long").count() == 6
 
 
 def test_training_from_the_feature_table(spark, small_dir):
