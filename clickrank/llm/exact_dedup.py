@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from clickrank.session import work_path
 
-#: State on disk, without space allocated ahead for each of many small stores.
+#: State on disk, without space allocated ahead for each of many small stores.  A store is closed once its
+#: batch is done, so its memory does not stay with the executor.
 _STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 

@@ -8,7 +8,10 @@ smallest gap.
 Which lengths share a sequence depends only on how many pieces have each
 length.  So the plan is made from those counts (one row per length, whatever
 the data's size), and Spark gives every piece its place by its rank among the
-pieces of its length.
+pieces of its length.  Each task counts its own pieces of a length as it cuts
+them, so a rank is that count plus the pieces in the tasks before.  Token ids
+stay where they are while the table of these counts is small enough to be sent
+to all tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +40,14 @@ def cut_documents(
 
     Returns per piece ``id_col``, ``piece`` (from 0), ``start`` (the document's
     tokens before it), ``length``, ``ids_crc32`` (of the ids as little-endian
-    unsigned 32-bit integers) and, with ``keep_ids``, ``ids`` array<int>.  A
-    null or empty text is one piece with the end id alone.
+    unsigned 32-bit integers), ``part`` (the task) and ``nth`` (that task's pieces
+    of this length before it) and, with ``keep_ids``, ``ids`` array<int>.  A null
+    or empty text is one piece with the end id alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer_of(tokenizer).encode
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
                 ids, bounds = encode(texts.fill_null(""))
@@ -54,6 +60,12 @@ def cut_documents(
                 start = piece * capacity
                 length = np.minimum(capacity, sizes[row] - start)
                 at = bounds[row] + start
+                order = np.argsort(length, kind="stable")
+                counts = np.bincount(length, minlength=capacity + 1)
+                nth = np.empty(len(length), np.int64)
+                nth[order] = np.arange(len(length)) - np.repeat(np.cumsum(counts) - counts, counts)
+                nth += seen[length]
+                seen += counts
                 raw = memoryview(ids.tobytes())
                 out = [
                     batch.column(0).slice(first, len(texts)).take(pa.array(row)),
@@ -61,13 +73,15 @@ def cut_documents(
                     pa.array(start, pa.int64()),
                     pa.array(length, pa.int64()),
                     pa.array([zlib.crc32(raw[4 * a : 4 * (a + n)]) for a, n in zip(at.tolist(), length.tolist())], pa.int64()),
+                    pa.array(np.full(len(row), part, np.int32)),
+                    pa.array(nth),
                 ]
                 if keep_ids:
                     out.append(pa.ListArray.from_arrays(pa.array([*at, len(ids)], pa.int32()), pa.array(ids.astype(np.int32))))
                 yield pa.record_batch(out, names=names)
 
-    names = [id_col, "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
-    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+    names = [id_col, "piece", "start", "length", "ids_crc32", "part", "nth"] + ["ids"] * keep_ids
+    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long, part int, nth long"
     return docs.select(id_col, F.col("text").cast("string")).mapInArrow(run, schema + ", ids array<int>" * keep_ids)
 
 
@@ -129,43 +143,32 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[int,
     return rows
 
 
-def pack(spark: SparkSession, pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
+def pack(spark: SparkSession, pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
-    ``order`` names columns that tell pieces apart; they only fix which of
-    several equally long pieces takes which place.  Rows equal in all of them
-    get places of their own.  ``pieces`` is read more than once, so pass a
-    stored table if it is dear to compute.  An empty table stays empty.
+    ``part`` and ``nth`` number the pieces of each length, as :func:`cut_documents`
+    does.  ``pieces`` is read more than once, so pass a stored table.  An empty
+    table stays empty.
     """
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
+    in_parts = pieces.groupBy("length", "part").count()
+    counts = {r["length"]: r["n"] for r in in_parts.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # at most ``capacity`` rows
     if counts and not 1 <= min(counts) <= max(counts) <= capacity:
         raise ValueError(f"piece lengths must lie in 1..{capacity}")
-    plan = spark.createDataFrame(plan_sequences(counts, capacity), PLAN_SCHEMA)
-
-    # One length may hold most pieces: rank within hashed shares of it, then add the shares before.
-    shares = max(32, sum(counts.values()) // 500_000)
-    keyed = pieces.withColumn("_share", F.pmod(F.xxhash64(*order), F.lit(shares)))
-    within = Window.partitionBy("length", "_share").orderBy(*order)
-    before = Window.partitionBy("length").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (
-        keyed.groupBy("length", "_share").count()
-        .select("length", "_share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
-    )
-    ranked = (
-        keyed.withColumn("_rank", F.row_number().over(within) - 1)
-        .join(bases, ["length", "_share"])
-        .withColumn("_rank", F.col("_rank") + F.col("_base"))
-    )
-    plan = plan.withColumnRenamed("length", "_length")
+    plan = spark.createDataFrame(plan_sequences(counts, capacity), PLAN_SCHEMA).withColumnRenamed("length", "_length")
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    bases = in_parts.select("length", "part", F.coalesce(before, F.lit(0)).alias("_base"))
     slot = F.col("_rank") - F.col("first_rank")
     return (
-        ranked.join(
+        pieces.join(bases, ["length", "part"])
+        .withColumn("_rank", F.col("nth") + F.col("_base"))
+        .join(
             F.broadcast(plan),  # its size follows the capacity, not the data
             (F.col("length") == F.col("_length")) & F.col("_rank").between(F.col("first_rank"), F.col("last_rank")),
         )
         .withColumn("sequence_id", F.col("first_sequence") + F.floor(slot / F.col("per_sequence")))
         .withColumn("offset", F.col("offset") + (slot % F.col("per_sequence")) * F.col("length"))
         .select(*pieces.columns, "sequence_id", "offset")
+        .drop("part", "nth")
     )
 
 
@@ -185,4 +188,4 @@ def pack_documents(
     """
     path = work_path(spark, "pieces")
     cut_documents(docs, tokenizer, capacity, end_id, id_col, keep_ids).write.parquet(path)
-    return pack(spark, spark.read.parquet(path), capacity, [id_col, "piece", "start", "length", "ids_crc32"])
+    return pack(spark, spark.read.parquet(path), capacity)

@@ -42,13 +42,14 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, rows: int,
             for start, texts in text_slices(batch.column(1), SLICE):
                 shares = ngram_shares(texts.fill_null(""), bits)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(shares.ravel()), shares.shape[1]).cast(pa.list_(pa.float32()))
-                yield pa.record_batch([batch.column(0).slice(start, len(texts)), lists], names=["label", "shares"])
+                yield pa.record_batch([*(batch.column(i).slice(start, len(texts)) for i in (0, 2)), lists], names=["label", "place", "shares"])
 
     known = labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     sample = known.select("doc_id", F.col(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     # The sample is bounded by ``rows``, so it can be sent to every task.
-    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id").select("label", "text")
-    found = texts.mapInArrow(run, "label int, shares array<float>").toArrow()
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id").select("label", "text", F.xxhash64("doc_id", "text"))
+    # Rows arrive in the order of the files; the fit must not depend on it.
+    found = texts.mapInArrow(run, "label int, place long, shares array<float>").toArrow().sort_by("place")
     y = found["label"].to_numpy().astype(float)
     flat = found["shares"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return flat.reshape(len(y), 3 << bits), y

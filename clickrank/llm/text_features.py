@@ -109,25 +109,27 @@ def _mix(x: np.ndarray, bits: int) -> np.ndarray:
 
 
 def hashed_ngrams(words: Words, bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(text, bucket) of every n-gram, one pair of arrays per kind: single words, word pairs, four bytes.
+    """(text, bucket) of every n-gram, one pair of arrays per kind: single words, word pairs, four characters.
 
     Buckets of the kinds do not overlap; each kind has ``2 ** bits``.
     """
-    wide = np.concatenate([words.raw, np.zeros(4, np.uint8)]).astype(np.uint64)
-    # A word's hash is a polynomial of its bytes: a difference of running sums, scaled back to the word's start.
-    running = np.concatenate([[np.uint64(0)], np.cumsum(_powers(_ODD, len(words.raw)) * (wide[:-4] + np.uint64(1)), dtype=np.uint64)])
-    hashes = (running[words.ends] - running[words.begins]) * _powers(pow(_ODD, -1, 1 << 64), len(words.raw) + 1)[words.begins]
+    # A string's hash is a polynomial of its bytes: a difference of running sums, scaled back to the string's start.
+    values = _powers(_ODD, len(words.raw)) * (words.raw.astype(np.uint64) + np.uint64(1))
+    running = np.concatenate([[np.uint64(0)], np.cumsum(values, dtype=np.uint64)])
+    back = _powers(pow(_ODD, -1, 1 << 64), len(words.raw) + 1)
+    hashed = lambda begins, ends: (running[ends] - running[begins]) * back[begins]
+    hashes = hashed(words.begins, words.ends)
     pair = words.docs[1:] == words.docs[:-1]
     pairs = (hashes[:-1] * np.uint64(31) + hashes[1:])[pair]
     size = 1 << bits
-    four = wide[:-4] | wide[1:-3] << np.uint64(8) | wide[2:-2] << np.uint64(16) | wide[3:-1] << np.uint64(24)
-    inside = np.arange(len(words.raw))
-    text = np.repeat(np.arange(len(words.starts) - 1), np.diff(words.starts))
-    inside = inside[:-3][text[:-3] == text[3:]] if len(text) > 3 else inside[:0]
+    characters = np.flatnonzero((words.raw & 0xC0) != 0x80)
+    text = np.searchsorted(words.starts, characters, side="right") - 1 if len(words.starts) > 2 else np.zeros(len(characters), np.int64)
+    inside = text[:-3] == text[3:]
+    four = hashed(characters[:-3][inside], np.append(characters, len(words.raw))[4:][inside])
     return [
         (words.docs, _mix(hashes, bits).astype(np.int64)),
         (words.docs[1:][pair], _mix(pairs, bits).astype(np.int64) + size),
-        (text[inside], _mix(four[inside], bits).astype(np.int64) + 2 * size),
+        (text[:-3][inside], _mix(four, bits).astype(np.int64) + 2 * size),
     ]
 
 

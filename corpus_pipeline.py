@@ -36,9 +36,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2048 tokens."""
+    """Cut every document into token ids and place them in sequences of 2048."""
     tokenizer = library_tokens.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packing.pack_documents(spark, docs, tokenizer, capacity=2048, end_id=0, keep_ids=False)
+    return packing.pack_documents(spark, docs, tokenizer, capacity=2048, end_id=0)
 
 
 STAGES = [
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder; returns the placed pieces."""
+    """Apply all stages to the ``documents`` table of a folder; returns the placed pieces with their token ids."""
     docs = read_table(spark, sf_dir, "documents")
     for i, (_, stage) in enumerate(STAGES):
         path = work_path(spark, f"pipeline-{i}")
