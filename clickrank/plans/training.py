@@ -14,20 +14,25 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from clickrank.functions.vocab import LABELS, TARGET
+from clickrank.functions.vocab import LABEL_CODE_COLUMNS, LABELS, TARGET
 from clickrank.operators import models as M
 from clickrank.operators import ranking as R
 from clickrank.operators import sampling as S
-from clickrank.operators.encode import StandardScaler
+from clickrank.operators.encode import OneHotEncoder, StandardScaler
 from clickrank.operators.quality import class_distribution
 from clickrank.plans.features import feature_table_build, feature_table_r, feature_table_t, model_feature_columns
 from clickrank.session import checkpoint_root, work_path
 
 
+# Features whose numbers are codes of categories, not sizes.
+CODE_COLUMNS = [*LABEL_CODE_COLUMNS, "most_common_action", "most_common_device", "most_common_type", "age_bucket"]
+
+
 @dataclass
 class ModelData:
     """Assembled, checkpointed model inputs."""
@@ -55,10 +60,17 @@ def holdout_data(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed
     return ModelData(rows, cols)
 
 
-def _scaled(train: DataFrame, other: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Standardise with the training part's means and population deviations."""
-    scaler = StandardScaler(cols, suffix="").fit(train)
-    t, o = (M.assemble(scaler.transform(part.drop("features")), cols) for part in (train, other))
+def _linear_inputs(train: DataFrame, other: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Features for a linear model: codes as one indicator per training value, and
+    numbers on a log scale, standardised with the training part's means and
+    population deviations."""
+    codes = [c for c in cols if c in CODE_COLUMNS]
+    numbers = [c for c in cols if c not in codes]
+    logs = {c: F.signum(F.coalesce(F.col(c).cast("double"), F.lit(0.0))) * F.log1p(F.abs(F.coalesce(F.col(c).cast("double"), F.lit(0.0)))) for c in numbers}
+    train, other = train.drop("features").withColumns(logs), other.drop("features").withColumns(logs)
+    scaler, indicators = StandardScaler(numbers, suffix="").fit(train), OneHotEncoder(codes).fit(train)
+    join = VectorAssembler(inputCols=["numbers", "indicators"], outputCol="features")
+    t, o = (join.transform(indicators.vectors(M.assemble(scaler.transform(part), numbers, "numbers"), "indicators")) for part in (train, other))
     return t, o
 
 
@@ -83,7 +95,7 @@ def holdout_scores(data: ModelData, name: str, rounds: int | None = None) -> tup
     train = data.rows.filter(F.col("split") == "train")
     hold = data.rows.filter(F.col("split") == "holdout")
     if name == "logistic":
-        train, hold = _scaled(train, hold, data.feature_cols)
+        train, hold = _linear_inputs(train, hold, data.feature_cols)
     fitted = fit_named(name, train, data.feature_cols, rounds)
     scored = M.class_probabilities(fitted, hold.select("id", "features", TARGET))
     return scored.select("id", TARGET, "probabilities", "prediction"), fitted
@@ -202,7 +214,7 @@ def score_test_users(spark, data_dir, data: ModelData, fitted: dict, champion: s
         frame = test
         if m == "logistic":
             train = data.rows.filter(F.col("split") == "train")
-            _, frame = _scaled(train, test.withColumn("weight", F.lit(1.0)), data.feature_cols)
+            _, frame = _linear_inputs(train, test.withColumn("weight", F.lit(1.0)), data.feature_cols)
         scored[m] = M.class_probabilities(fitted[m], frame.select("id", "features").withColumn(TARGET, F.lit(None).cast("string")))
     final = soft_vote_frames(scored, members) if champion == "ensemble" else scored[champion]
     ranked = R.top_k_rows(final.withColumnRenamed("id", "user_id"), ["user_id"], 5).withColumnRenamed("user_id", "id")

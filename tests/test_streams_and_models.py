@@ -158,8 +158,10 @@ def test_balanced_models_put_class_shares_back(spark, sf_dir, name):
     put_back = scored.agg(gain).first()[0]
     shares = F.array(*(F.lit(p) for p in fitted.prior))
     flat = scored.withColumn("probabilities", F.zip_with("probabilities", shares, lambda p, s: p / F.greatest(s, F.lit(1e-9)))).agg(gain).first()[0]
-    print(name, flat, put_back)
     assert put_back > flat
+    if name == "logistic":  # the forest has a third of its trees here
+        prior = TR.class_prior_ndcg(data.rows.filter("split = 'train'"), data.rows.filter("split = 'holdout'"))
+        assert put_back > prior
 
 
 def test_late_redeliveries_are_not_scored_again(spark, small_dir, small_bundle, tmp_path):
