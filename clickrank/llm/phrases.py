@@ -29,7 +29,7 @@ from clickrank.session import work_path
 LONGEST = 4
 #: The table of frequent words, pairs and triples has 2 ** 27 bits, 16 MB, whatever the size of the texts.
 TABLE_BITS = 27
-SLICE = 4_000_000
+SLICE = 2_000_000
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
@@ -76,7 +76,8 @@ def _add_frequent(texts: DataFrame, table: np.ndarray, lengths: list[int], least
                 found, n = np.unique(np.concatenate(buckets), return_counts=True)
                 yield pa.record_batch([pa.array(found.astype(np.int32)), pa.array(n.astype(np.int32))], names=["bucket", "n"])
 
-    full = texts.mapInArrow(run, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    # Each slice's counts are added up already, and few buckets recur: adding up again before the shuffle only takes memory.
+    full = texts.mapInArrow(run, "bucket int, n int").repartition("bucket").groupBy("bucket").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     bytes_ = full.groupBy(F.shiftright("bucket", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, bucket & 7)")).alias("bits")).toArrow()
     out = table.copy()
     out[bytes_["at"].to_numpy()] |= bytes_["bits"].to_numpy().astype(np.uint8)
