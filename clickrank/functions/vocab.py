@@ -51,6 +51,9 @@ BOOKING_DETAILS = [
 SEARCH_ACTIONS = ["search_results", "search", "ajax_search_filter"]
 REVIEW_ACTIONS = ["reviews", "listing_reviews"]
 
+# Steps from signup to a booking, in order.
+FUNNEL_STEPS = ["signup", "activity", "search", "intent", "booking"]
+
 # Text tokens a CSV reader treats as missing values.
 NULL_TOKENS = [
     "",

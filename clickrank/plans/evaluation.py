@@ -6,14 +6,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.columns import ndcg_gain, strip_ws, true_rank
+from clickrank.functions.columns import blank_to_null, kept_in_range, nan_to_null, ndcg_gain, strip_ws, true_rank
 from clickrank.functions.vocab import DEVICES, DISPLAY_NAMES, GENDERS, LABELS, TARGET
 from clickrank.operators import quality as Q
 from clickrank.operators import ranking as R
 from clickrank.operators.clean import canonical_choice
+from clickrank.operators.drift import cumulative_drift, share_drift
+from clickrank.plans.profiles import profile_cold_start_join
 from clickrank.sources.tables import read_table
 
 
@@ -206,3 +208,42 @@ def request_gender_device_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_country_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each destination was served first, with its share."""
     return Q.class_distribution(read_table(spark, data_dir, "prediction_log"), "top1_country")
+
+
+def _model_inputs(gender: str, signup_method: str, device: str) -> tuple[Column, Column]:
+    """The serving model's inputs as (input, value) structs: texts without case or outer spaces, and numbers."""
+
+    def cell(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("input"), value.alias("value"))
+
+    texts = {"gender": gender, "signup_method": signup_method, "device_type": device}
+    known = [cell(name, F.lower(F.coalesce(blank_to_null(c), F.lit("-unknown-")))) for name, c in texts.items()]
+    numbers = [cell("age", kept_in_range(F.col("age").cast("double"), 15, 90))]
+    numbers += [cell(c, nan_to_null(F.col(c).cast("double"))) for c in ("total_actions", "total_time")]
+    return F.array(*known), F.array(*numbers)
+
+
+def served_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly comparison of served requests with the labelled users that the
+    serving model learns from, for each of its six inputs.
+
+    ``drift`` is 0 for equal distributions and at most 1; it is null if one side
+    has no values.
+    """
+    served = read_table(spark, data_dir, "prediction_log").select(F.date_format("createdAt", "yyyy-MM").alias("month"), "input.*")
+    users = read_table(spark, data_dir, "train_users").filter(F.col(TARGET).isNotNull())
+    trained = users.join(profile_cold_start_join(spark, data_dir), "id")
+    drifts, ours, theirs = [], [], []
+    for measure, served_cells, trained_cells in zip(
+        (share_drift, cumulative_drift),
+        _model_inputs("gender", "signup_method", "device_type"),
+        _model_inputs("gender", "signup_method", "first_device_type"),
+    ):
+        rows, base = served.select("month", F.inline(served_cells)), trained.select(F.inline(trained_cells))
+        drifts.append(measure(rows, base, "month"))
+        ours.append(rows.groupBy("month", "input").agg(F.count("value").alias("served")))
+        theirs.append(base.groupBy("input").agg(F.count("value").alias("trained")))
+    months, population = ours[0].unionByName(ours[1]), theirs[0].unionByName(theirs[1])
+    found = months.join(population, "input", "left").join(drifts[0].unionByName(drifts[1]), ["month", "input"], "left")
+    trained_rows = F.coalesce("trained", F.lit(0)).cast("long")
+    return found.select("month", "input", "served", trained_rows.alias("trained"), F.when(trained_rows > 0, F.col("drift")).alias("drift"))

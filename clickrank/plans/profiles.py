@@ -12,9 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickrank.functions.columns import strip_ws
+from clickrank.functions.columns import strict_date, strip_ws
+from clickrank.functions.vocab import FUNNEL_STEPS
 from clickrank.operators import profile as P
 from clickrank.operators.clean import count_rows_as_run
+from clickrank.operators.users import fill_user_categories
+from clickrank.operators.visits import booking_path, visits
 from clickrank.session import work_path
 from clickrank.sources.tables import read_table
 
@@ -150,6 +153,47 @@ def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("action", "next_action", "transitions", "users", share.alias("probability"))
 
 
+def user_visits(spark: SparkSession, data_dir: str, pause_seconds: int = 1800) -> DataFrame:
+    """Each user's click history split into visits wherever they paused for more
+    than half an hour: length, number of actions, entry and exit action, and
+    whether booking was intended.  Anonymous and untimed events are left out."""
+    events = clean_events_p(_sessions(spark, data_dir)).filter(~F.col("user_id").isin(_UNKNOWN, ""))
+    return visits(events, pause_seconds)
+
+
+def booking_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each marketing channel get from signup to any activity, a
+    search, booking intent after a search, and a booking from that day on.
+
+    Each step counts only users who also took the steps before it.
+    """
+    paths = booking_path(clean_events_p(_sessions(spark, data_dir)))
+    users = fill_user_categories(read_table(spark, data_dir, "train_users"), ["affiliate_channel"])
+    joined = users.select("affiliate_channel", strip_ws("id").alias("user_id"), strict_date("date_first_booking").alias("booked")).join(
+        paths, "user_id", "left"
+    )
+    reached = (
+        F.when(F.col("booked") >= F.col("intent_day"), 5)
+        .when(F.col("intent_day").isNotNull(), 4)
+        .when(F.col("searched"), 3)
+        .when(F.col("searched").isNotNull(), 2)
+        .otherwise(1)
+    )
+    counts = joined.groupBy("affiliate_channel").agg(*[F.count_if(reached >= i).alias(name) for i, name in enumerate(FUNNEL_STEPS, 1)])
+    before = [None, *FUNNEL_STEPS]
+    steps = [
+        F.struct(
+            F.lit(i).alias("step"),
+            F.lit(name).alias("name"),
+            F.col(name).alias("users"),
+            (F.col(name) / F.col(FUNNEL_STEPS[0])).alias("share_of_signups"),
+            (F.try_divide(name, before[i - 1]) if i > 1 else F.lit(None).cast("double")).alias("share_of_previous"),
+        )
+        for i, name in enumerate(FUNNEL_STEPS, 1)
+    ]
+    return counts.select("affiliate_channel", F.inline(F.array(*steps)))
+
+
 def session_profile_p(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modular-pipeline profile: 25 behavioural features per user from the
     cleaned click log (counts, modes, order, span, rates, time of day,
