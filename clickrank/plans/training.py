@@ -19,14 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from clickrank.functions.vocab import LABEL_CODE_COLUMNS, LABELS, TARGET
+from clickrank.functions.columns import kept_in_range, ndcg_gain, strict_date, strip_ws, true_rank
+from clickrank.functions.vocab import BOOKING_DETAILS, LABEL_CODE_COLUMNS, LABELS, REVIEW_ACTIONS, SEARCH_ACTIONS, TARGET
 from clickrank.operators import models as M
+from clickrank.operators import profile as P
 from clickrank.operators import ranking as R
 from clickrank.operators import sampling as S
-from clickrank.operators.encode import OneHotEncoder, StandardScaler
+from clickrank.operators import users as U
+from clickrank.operators.encode import OneHotEncoder, StandardScaler, apply_codes, vocabulary
 from clickrank.operators.quality import class_distribution
 from clickrank.plans.features import feature_table_build, feature_table_r, feature_table_t, model_feature_columns
 from clickrank.session import checkpoint_root, work_path
+from clickrank.sources.tables import read_table, stored
 
 
 # Features whose numbers are codes of categories, not sizes.
@@ -320,6 +324,72 @@ def cross_validated_ndcg(
     )
 
 
+def _signup_day_inputs(users: DataFrame, events: DataFrame) -> tuple[DataFrame, list[str]]:
+    """What is known of each user at the end of the day they signed up on: their
+    attributes, and numbers on that day's events.
+
+    Position in time (year, days since signup) is left out, since a model is
+    asked about a month later than all it has seen.
+    """
+    day = U.account_date()
+    keyed = users.select(strip_ws("id").alias("user_id"), day.alias("_day")).filter(F.col("_day").isNotNull())
+    first_day = events.join(keyed, "user_id").filter(F.to_date("timestamp") == F.col("_day"))
+    numbers = first_day.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("actions"),
+        F.coalesce(F.sum("secs_elapsed"), F.lit(0.0)).alias("seconds"),
+        F.count_if(F.col("action").isin(SEARCH_ACTIONS)).alias("searches"),
+        F.count_if(F.col("action").isin(REVIEW_ACTIONS)).alias("reviews"),
+        F.count_if(F.col("action_detail").isin(BOOKING_DETAILS)).alias("intents"),
+    )
+    codes = apply_codes(users, stored(vocabulary(users, LABEL_CODE_COLUMNS), "vocabulary"), LABEL_CODE_COLUMNS)
+    age = kept_in_range("age", 15, 90)
+    own = codes.select(
+        "id", TARGET, "date_first_booking", day.alias("signed_up"), *LABEL_CODE_COLUMNS, "signup_flow",
+        F.coalesce(age, F.lit(-1.0)).alias("age"),
+        F.weekday(day).alias("weekday"),
+        F.datediff(day, U.packed_date("timestamp_first_active")).alias("days_to_signup"),
+        strip_ws("id").alias("user_id"),
+    )
+    cols = [*LABEL_CODE_COLUMNS, "signup_flow", "age", "weekday", "days_to_signup", *numbers.columns[1:]]
+    return M.assemble(own.join(numbers, "user_id", "left").drop("user_id"), cols), cols
+
+
+def monthly_retraining_backtest(spark: SparkSession, data_dir: str, year: int = 2014, rounds: int | None = None) -> DataFrame:
+    """How well a model fitted anew at the start of every month of ``year`` ranks
+    destinations for the users who sign up in that month, beside ranking them by
+    class frequency.
+
+    A fit sees the users who signed up before the month.  Those who booked only
+    later still count as users without a booking, and the events used are those
+    of their signup day, so nothing that happened from the month's first day on
+    enters it.  Boosting runs many short jobs, so all months are fitted at once.
+    """
+    checkpoint_root(spark)
+    users = read_table(spark, data_dir, "train_users").filter(F.col(TARGET).isNotNull() & U.account_date().isNotNull())
+    events = P.prepare_events(read_table(spark, data_dir, "sessions"), drop_null_user=True, drop_empty_user=True)
+    rows = _signup_day_inputs(users, events)[0].select("id", TARGET, "signed_up", "date_first_booking", "features").checkpoint()
+    month = F.trunc("signed_up", "month")
+    # at most twelve months
+    months = sorted(r[0] for r in rows.filter(F.year("signed_up") == year).select(month).distinct().collect())
+    settings = replace(M.BOOST_D6, rounds=rounds or M.BOOST_D6.rounds)
+
+    def backtest(start) -> tuple:
+        booked_later = F.coalesce(strict_date("date_first_booking") >= F.lit(start), F.lit(False))
+        known = rows.filter(F.col("signed_up") < F.lit(start)).withColumn(TARGET, F.when(booked_later, F.lit("NDF")).otherwise(F.col(TARGET)))
+        train = M.with_label_index(known, TARGET).select("label", "features")
+        fitted_on, shares = train.count(), F.array(*map(F.lit, M.class_shares(train)))
+        asked = rows.filter(month == F.lit(start)).select("features", TARGET)
+        # before the first signup there is nothing to learn from, and all classes are alike
+        scored = M.class_probabilities(M.fit_boosted(train, settings), asked) if fitted_on else asked.withColumn("probabilities", shares)
+        gains = [F.avg(ndcg_gain(true_rank(p, F.col(TARGET)), 5)) for p in ("probabilities", shares)]
+        ranked, ndcg, baseline = scored.agg(F.count(F.lit(1)), *gains).first()
+        return f"{start:%Y-%m}", fitted_on, ranked, ndcg, baseline
+
+    with ThreadPoolExecutor(max_workers=12) as pool:
+        found = list(pool.map(backtest, months))
+    return spark.createDataFrame(found, "month string, fitted_on bigint, ranked bigint, ndcg_at_5 double, baseline_ndcg_at_5 double")
+
+
 def feature_importance_top20(spark: SparkSession, data_dir: str, rounds: int | None = None, n: int = 20) -> DataFrame:
     """The n features with the largest share of split gain in the depth-6
     boosted model fitted on the 80% training split."""
@@ -348,6 +418,7 @@ __all__ = [
     "cross_validated_ndcg",
     "feature_importance_top20",
     "holdout_data",
+    "monthly_retraining_backtest",
     "research_leaderboard",
     "top5_submission",
     "train_from_feature_table",

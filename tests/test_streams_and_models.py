@@ -5,6 +5,7 @@ class-prior ranking."""
 from __future__ import annotations
 
 import pytest
+from conftest import duck_views
 from pyspark.sql import functions as F
 
 from clickrank.plans import profiles
@@ -218,3 +219,27 @@ def test_training_from_the_feature_table(spark, small_dir):
     assert all(0 <= r["ndcg_at_5"] <= 1 and r["fit_seconds"] > 0 for r in rows.values())
     labelled = spark.read.parquet(f"{small_dir}/train_users.parquet").filter("country_destination IS NOT NULL").count()
     assert {r["holdout_rows"] for r in rows.values()} == {-(-labelled // 5)}
+
+
+def test_monthly_backtest_counts_and_baseline(spark, sf_dir):
+    """Users per fit and month, and ranking by class frequency, worked out by hand for every month."""
+    import math
+
+    from clickrank.functions.vocab import LABELS
+    from clickrank.plans import training as TR
+
+    got = {r["month"]: r for r in TR.monthly_retraining_backtest(spark, sf_dir, rounds=2).collect()}
+    con = duck_views(sf_dir)
+    users = con.execute(
+        "SELECT date_account_created, coalesce(date_first_booking, ''), country_destination FROM train_users "
+        "WHERE country_destination IS NOT NULL AND regexp_full_match(date_account_created, '\\d{4}-\\d{2}-\\d{2}') "
+        "AND try_cast(date_account_created AS DATE) IS NOT NULL"
+    ).fetchall()
+    assert set(got) == {day[:7] for day, _, _ in users if day.startswith("2014")}
+    for month, row in got.items():
+        known = ["NDF" if booked >= f"{month}-01" else label for day, booked, label in users if day < f"{month}-01"]
+        order = sorted(LABELS, key=lambda c: (-known.count(c), LABELS.index(c)))
+        ranks = [order.index(label) + 1 for day, _, label in users if day[:7] == month]
+        baseline = sum(1 / math.log2(r + 1) for r in ranks if r <= 5) / len(ranks)
+        assert (row["fitted_on"], row["ranked"]) == (len(known), len(ranks))
+        assert row["baseline_ndcg_at_5"] == pytest.approx(baseline) and 0 <= row["ndcg_at_5"] <= 1
