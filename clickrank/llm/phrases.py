@@ -29,6 +29,7 @@ from clickrank.session import work_path
 LONGEST = 4
 #: The table of frequent words, pairs and triples has 2 ** 27 bits, 16 MB, whatever the size of the texts.
 TABLE_BITS = 27
+BLOCK_BITS = 16
 SLICE = 2_000_000
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
@@ -57,12 +58,21 @@ def _in_table(table: np.ndarray, words: CodedWords, length: int) -> np.ndarray:
     return np.append(found & one_piece, np.zeros(len(words.codes) - len(found) + LONGEST, bool))
 
 
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The values between each two of ``ends`` as bytes."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
 def _add_frequent(texts: DataFrame, table: np.ndarray, lengths: list[int], least: int, seed: int) -> np.ndarray:
     """The table with a bit more for every bucket whose phrases occur ``least`` times or more together.
 
     Phrases of three words only count where both their pairs are in the table.
+    Buckets are sent in blocks, as sorted 16-bit numbers with their counts beside
+    them, and one block at a time is added up.
     """
 
+    count_type = np.min_scalar_type(least)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words in _language_words(batch, seed):
@@ -74,13 +84,37 @@ def _add_frequent(texts: DataFrame, table: np.ndarray, lengths: list[int], least
                         possible = possible & pairs[: len(bucket)] & pairs[1 : len(bucket) + 1]
                     buckets.append(bucket[possible])
                 found, n = np.unique(np.concatenate(buckets), return_counts=True)
-                yield pa.record_batch([pa.array(found.astype(np.int32)), pa.array(n.astype(np.int32))], names=["bucket", "n"])
+                blocks, first = np.unique(found >> np.uint64(BLOCK_BITS), return_index=True)
+                ends = np.append(first, len(found))
+                yield pa.record_batch(
+                    # Counts beyond the least make no difference.
+                    [pa.array(blocks.astype(np.int32)), _packed(found.astype(np.uint16), ends), _packed(np.minimum(n, least).astype(count_type), ends)],
+                    names=["block", "buckets", "n"],
+                )
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def bits() -> pa.RecordBatch:
+            full = np.packbits(sums >= least, bitorder="little")
+            return pa.record_batch([pa.array([block], pa.int32()), pa.array([full.tobytes()])], names=["block", "bits"])
 
-    # Each slice's counts are added up already, and few buckets recur: adding up again before the shuffle only takes memory.
-    full = texts.mapInArrow(run, "bucket int, n int").repartition("bucket").groupBy("bucket").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    bytes_ = full.groupBy(F.shiftright("bucket", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, bucket & 7)")).alias("bits")).toArrow()
+        block, sums = None, np.zeros(1 << BLOCK_BITS, np.int64)
+        for batch in batches:
+            for i, now in enumerate(batch.column(0).to_pylist()):
+                if now != block:
+                    if block is not None:
+                        yield bits()
+                    block, sums[:] = now, 0
+                buckets, n = (batch.column(c)[i].as_buffer() for c in (1, 2))
+                sums[np.frombuffer(buckets, np.uint16)] += np.frombuffer(n, count_type)
+        if block is not None:
+            yield bits()
+
+    counts = texts.mapInArrow(run, "block int, buckets binary, n binary").repartition("block").sortWithinPartitions("block")
     out = table.copy()
-    out[bytes_["at"].to_numpy()] |= bytes_["bits"].to_numpy().astype(np.uint8)
+    size = 1 << BLOCK_BITS - 3
+    for batch in counts.mapInArrow(add_up, "block int, bits binary").toArrow().to_batches():  # as large as the table at most
+        for block, bits in zip(*(c.to_pylist() for c in batch.columns)):
+            out[block * size : (block + 1) * size] |= np.frombuffer(bits, np.uint8)
     return out
 
 
