@@ -31,10 +31,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # keeps insertion order, so lead() and lag() need no sort.  A key holds the
 # merged token and, below it, the position: the least key of a piece is the
 # leftmost pair of the lowest rank.
-_KEYED = """
+#
+# A query takes this many steps at most and is then run again on what is left,
+# since a recursion keeps the rows of all its steps.
+_STEPS = 32
+_KEYED = f"""
     SELECT step, piece, pos, tok, prev, (merged::BIGINT << 32) + pos AS key
     FROM (SELECT *, CASE WHEN lead(piece) OVER () = piece THEN (tok::BIGINT << 32) + lead(tok) OVER () END AS pair,
-                 CASE WHEN lag(piece) OVER () = piece THEN lag(tok) OVER () END AS prev FROM state)
+                 CASE WHEN lag(piece) OVER () = piece THEN lag(tok) OVER () END AS prev FROM state WHERE step < {_STEPS})
     LEFT JOIN merges USING (pair)"""
 
 _MERGE_ONE = f"""
@@ -50,7 +54,7 @@ WITH RECURSIVE state AS (
 )
 SELECT step, piece, pos, tok FROM state"""
 
-# One long piece: a step contracts every pair of the lowest rank from the left,
+# One long piece of repetitive text: a step contracts every pair of the lowest rank from the left,
 # up to the first whose contraction makes a pair of lower rank, which comes
 # next.  This is the same order of merges in fewer steps.  Of overlapping pairs
 # (a run of equal tokens) every other one is taken.
@@ -65,8 +69,9 @@ WITH RECURSIVE state AS (
          taken AS MATERIALIZED (
             SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run ORDER BY n) AS nth FROM hits) WHERE nth % 2 = 1),
          stop AS (
-            SELECT coalesce(min(n), 1::BIGINT << 60) AS stop FROM taken JOIN merges
-            ON pair IN ((low << 32) + after, (prev::BIGINT << 32) + low, (low << 32) + low) WHERE merged < low),
+            SELECT coalesce(min(n), 1::BIGINT << 60) AS stop FROM (
+                SELECT n, low, unnest([(low << 32) + after, (prev::BIGINT << 32) + low, (low << 32) + low]) AS pair FROM taken)
+            JOIN merges USING (pair) WHERE merged < low),
          chosen AS (SELECT n, low FROM taken, stop WHERE n <= stop)
     SELECT step + 1, piece, pos, coalesce(c.low, tok)::INT
     FROM (SELECT * FROM keyed, low ORDER BY n) k LEFT JOIN chosen c ON k.n = c.n LEFT JOIN chosen d ON k.n = d.n + 1
@@ -84,7 +89,7 @@ def read_ranks(path: str) -> bytes:
 class ByteBpe:
     """One vocabulary in an in-memory DuckDB connection of the calling process."""
 
-    #: Pieces of more bytes are merged one at a time, many pairs to a step.
+    #: Pieces of more bytes are put together from blocks, so that the number of steps does not grow with them.
     LONG_PIECE = 64
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, max_pieces: int = 300_000):
@@ -92,6 +97,8 @@ class ByteBpe:
         self._split = regex.compile(pattern).findall
         self._plain_words = pattern == SPLIT_PATTERN  # then a word and the signs after it are two pieces
         self._bytes = np.array([self._ranks[bytes([b])] for b in range(256)], np.int32)
+        self._sizes = np.zeros(max(self._ranks.values()) + 1, np.int64)
+        self._sizes[list(self._ranks.values())] = [len(t) for t in self._ranks]
         self._pieces: dict[str, tuple[int, ...]] = {}
         self._max_pieces = max_pieces
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
@@ -118,22 +125,57 @@ class ByteBpe:
         flat = np.frombuffer(b"".join(pieces), np.uint8)
         piece = np.repeat(np.arange(len(pieces)), sizes)
         starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        symbols = pa.table({
-            "piece": piece.astype(np.int32),
-            "pos": (np.arange(len(flat)) - starts).astype(np.int32),
-            "tok": self._bytes[flat],
-        })
-        self._db.register("symbols", symbols)
-        rows = self._db.sql(query).to_arrow_table()
-        step, piece, pos, tok = (rows[c].to_numpy() for c in ("step", "piece", "pos", "tok"))
-        last = np.zeros(len(pieces), step.dtype)
-        last[piece] = step  # rows come step by step, so the last one stays
-        final = last[piece] == step
-        piece, pos, tok = piece[final], pos[final], tok[final]
+        pos, tok = np.arange(len(flat)) - starts, self._bytes[flat]
+        done = []
+        while len(piece):
+            symbols = {"piece": piece.astype(np.int32), "pos": pos.astype(np.int32), "tok": tok}
+            self._db.register("symbols", pa.table(symbols))
+            rows = self._db.sql(query).to_arrow_table()
+            step, piece, pos, tok = (rows[c].to_numpy() for c in ("step", "piece", "pos", "tok"))
+            last = np.zeros(len(pieces), step.dtype)
+            last[piece] = step  # rows come step by step, so the last one stays
+            final, more = last[piece] == step, step == _STEPS
+            done.append([c[final & ~more] for c in (piece, pos, tok)])
+            piece, pos, tok = piece[more], pos[more], tok[more]
+        piece, pos, tok = map(np.concatenate, zip(*done))
         tok = tok[np.lexsort((pos, piece))].tolist()
         ends = np.cumsum(np.bincount(piece, minlength=len(pieces))).tolist()
         return [tuple(tok[a:b]) for a, b in zip([0, *ends], ends)]
 
+    def _merge_long(self, raw: bytes) -> tuple[int, ...]:
+        """Encode overlapping blocks and pass from each to the next at a token that both have in one place.
+
+        That gives the encoding of the whole: whether tokens in a row are one
+        depends only on each two neighbours, since a merge across their border
+        would happen without the other tokens too.  Blocks of repetitive text
+        may share no token; such a piece takes few steps as a whole.
+        """
+        for half in (64, 256):
+            starts = range(0, max(len(raw) - half, 1), half)
+            blocks = [raw[a : a + 2 * half] for a in starts]
+            distinct = list(dict.fromkeys(blocks))
+            ids_of = dict(zip(distinct, self._merge(distinct, _MERGE_ONE)))
+            out: list[int] = []
+            begin = 0  # where the part taken from a block begins in it
+            for n, (start, block) in enumerate(zip(starts, blocks)):
+                ids = ids_of[block]
+                if n + 1 == len(blocks):
+                    return (*out, *ids[begin:])
+                after = ids_of[blocks[n + 1]]
+                here = {(at, i): k for k, (at, i) in enumerate(self._placed(ids, start))}
+                shared = ((here[token], k) for k, token in enumerate(self._placed(after, start + half)) if token in here)
+                end, following = next(shared, (None, 0))
+                if end is None:
+                    break
+                out += ids[begin:end]
+                begin = following
+        return self._merge([raw], _MERGE_RUNS)[0]
+
+    def _placed(self, ids: tuple[int, ...], start: int) -> Iterator[tuple[int, int]]:
+        """Every token with the place of its first byte."""
+        sizes = self._sizes[list(ids)]
+        return zip((start + np.cumsum(sizes) - sizes).tolist(), ids)
+
     def _encode_parts(self, parts: list[str]) -> list[Sequence[int]]:
         split = [self._pieces_of(p) for p in parts]
         if len(self._pieces) > self._max_pieces:
@@ -144,7 +186,7 @@ class ByteBpe:
             if raw in self._ranks:
                 known[text] = (self._ranks[raw],)
             elif len(raw) > self.LONG_PIECE:
-                known[text] = self._merge([raw], _MERGE_RUNS)[0]
+                known[text] = self._merge_long(raw)
             else:
                 new.append(text)
         for i in range(0, len(new), 40_000):

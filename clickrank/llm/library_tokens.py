@@ -55,10 +55,13 @@ class LibraryTokenizer:
         self.encode = self._parts.encode
 
     def _pieces_of(self, part: str) -> list[str]:
-        if self._plain is not None and (found := word_and_signs(part)) and max(part) < _AFTER_LATIN and _DOTTED_I not in part:
+        if self._plain is not None and (found := word_and_signs(part)):
             word, signs = found
-            word = self._plain + (word.lower() if self._lowers else word)[1:].translate(self._symbols)
-            return [word, signs] if signs else [word]
+            ascii_only = word.isascii()
+            if ascii_only or (max(word) < _AFTER_LATIN and _DOTTED_I not in word):
+                word = (word.lower() if self._lowers else word)[1:]
+                word = self._plain + (word if ascii_only else word.translate(self._symbols))
+                return [word, signs] if signs else [word]
         return [s for s, _ in self._split(self._normalize(part))]
 
     def _encode_parts(self, parts: list[str]) -> list[Sequence[int]]:

@@ -82,7 +82,8 @@ class PartEncoder:
     """Encodes texts by their parts and remembers parts between calls.
 
     ``encode_parts`` turns a list of distinct parts into one id sequence each.
-    The memory is emptied once it holds ``max_parts`` parts or ``max_ids`` ids.
+    Once it holds ``max_parts`` parts or ``max_ids`` ids, those that the most
+    slices of text had stay, up to half of either, and the rest are forgotten.
     """
 
     def __init__(
@@ -93,13 +94,21 @@ class PartEncoder:
     ):
         self._encode_parts = encode_parts
         self._max_parts, self._max_ids = max_parts, max_ids
-        self._forget()
-
-    def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids = np.zeros(0, np.uint32)
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
+        self._uses = np.zeros(0, np.float32)
+
+    def _forget(self) -> None:
+        stay = np.argsort(-self._uses, kind="stable")[: self._max_parts // 2]
+        stay = np.sort(stay[np.cumsum(self._lengths[stay]) <= self._max_ids // 2])
+        parts = list(self._known)  # in the order of their numbers
+        self._known = {parts[i]: n for n, i in enumerate(stay.tolist())}
+        self._ids = gather_ranges(self._ids, self._starts[stay], self._lengths[stay])
+        self._lengths = self._lengths[stay]
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._uses = self._uses[stay] / 2  # what was common long ago counts less
 
     def _learn(self, parts: list[str]) -> None:
         new = list(dict.fromkeys(p for p in parts if p not in self._known))
@@ -112,6 +121,7 @@ class PartEncoder:
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
         self._lengths = np.concatenate([self._lengths, lengths])
         self._ids = np.concatenate([self._ids, flat])
+        self._uses = np.concatenate([self._uses, np.zeros(len(new), np.float32)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (no nulls) in order, and each text's bounds in them."""
@@ -119,7 +129,9 @@ class PartEncoder:
         if len(self._known) > self._max_parts or len(self._ids) > self._max_ids:
             self._forget()
         self._learn(parts)
-        known = np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))[codes]
+        known = np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))
+        self._uses[known] += 1
+        known = known[codes]
         lengths = self._lengths[known]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return gather_ranges(self._ids, self._starts[known], lengths), ends[bounds]

@@ -8,9 +8,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickrank.llm import bpe, library_tokens, packing, token_files
+from clickrank.llm.parts import PartEncoder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 # Made up: white space of all kinds, contractions, accents, long runs and a special token's string.
@@ -58,6 +60,31 @@ def test_byte_bpe_equals_tiktoken_and_decodes(docs):
         assert digests[i]["decoded_sha256"] == hashlib.sha256(decoded[i]).hexdigest()
 
 
+def test_very_long_words_equal_tiktoken():
+    import tiktoken
+    from tiktoken.load import load_tiktoken_bpe
+
+    path = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
+    reference = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=load_tiktoken_bpe(path), special_tokens={})
+    encoder = bpe.ByteBpe(bpe.read_ranks(path))
+    rng = random.Random(5)
+    # Made up: random letters, few letters, one letter, and a repeated stretch.
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)), "a" * 30_001, "=" * 5_000]
+    words += ["".join(rng.choices("abéß"[: rng.randint(1, 4)], k=k)) for k in range(60, 700, 9)]
+    words.append(words[0][:97] * 50)
+    for word in words:
+        assert encoder.encode(pa.array([word]))[0].tolist() == reference.encode_ordinary(word)
+
+
+def test_ids_stay_right_when_parts_are_forgotten():
+    rng = random.Random(7)
+    encoder = PartEncoder(lambda parts: [list(p.encode()) for p in parts], max_parts=40, max_ids=200)
+    for _ in range(60):
+        texts = [" ".join(str(int(rng.paretovariate(0.5))) for _ in range(rng.randint(0, 30))) for _ in range(5)]
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [bytes(ids[a:b].tolist()).decode() for a, b in zip(bounds, bounds[1:])] == texts
+
+
 def test_packed_pieces_hold_every_token_once(spark, docs):
     encode = library("word_bpe_49k.json")
     tokenizer = library_tokens.read_tokenizer(f"{TOKENIZERS}/word_bpe_49k.json")
