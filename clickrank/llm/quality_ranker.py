@@ -4,6 +4,9 @@ Of two documents, the one with the higher score is preferred with a probability
 that follows the logistic curve of the difference.  A pair of labelled
 documents, one good and one bad, is one such preference.  The score at the
 quantile that splits the labelled documents in their true shares becomes 0.5.
+
+All labelled documents take part.  They are dealt into parts of bounded size,
+each part learns a ranker in a task of its own, and the rankers are averaged.
 """
 
 from __future__ import annotations
@@ -42,27 +45,6 @@ def text_rates(texts: pa.Array, words: Words) -> np.ndarray:
     ]).astype(np.float32)
 
 
-def ranking_sample(docs: DataFrame, labels: DataFrame, rows: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and quality of at most ``rows`` labelled documents: the ids with the smallest hashes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, texts in text_slices(batch.column(1), SLICE):
-                texts = texts.fill_null("")
-                x = np.hstack([ngram_shares(texts, bits), text_rates(texts, words_of(texts))])
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float32()))
-                yield pa.record_batch([*(batch.column(i).slice(start, len(texts)) for i in (0, 2)), lists], names=["quality", "place", "x"])
-
-    known = labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id")  # at most ``rows``
-    # Rows arrive in the order of the files; the fit must not depend on it.
-    placed = texts.select("quality", "text", F.xxhash64("doc_id", "text"))
-    found = placed.mapInArrow(run, "quality int, place long, x array<float>").toArrow().sort_by("place")
-    y = found["quality"].to_numpy()
-    return found["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(y), (3 << bits) + 6), y
-
-
 def fit_ranker(x: np.ndarray, y: np.ndarray, bits: int, pairs: int = 50_000, penalty: float = 1e-2, seed: int = 7) -> Ranker:
     """Learn from ``pairs`` drawn preferences of a good over a bad document.
 
@@ -90,6 +72,38 @@ def fit_ranker(x: np.ndarray, y: np.ndarray, bits: int, pairs: int = 50_000, pen
     return Ranker(w[: 3 << bits], w[3 << bits :], bits, float(threshold), float(score.std() or 1) / 4)
 
 
+def learn_ranker(docs: DataFrame, labels: DataFrame, rows: int, bits: int) -> Ranker:
+    """The average of the rankers of all parts, each of about ``rows`` labelled documents.
+
+    A part without both kinds has no preferences and does not count.
+    """
+
+    def learn(part: pa.Table) -> pa.Table:
+        # Rows arrive in the order of the files; the fit must not depend on it.
+        part, found = part.sort_by("place"), [np.zeros((0, (3 << bits) + 6), np.float32)]
+        for batch in part.to_batches():
+            for _, texts in text_slices(batch.column("text"), SLICE):
+                texts = texts.fill_null("")
+                found.append(np.hstack([ngram_shares(texts, bits), text_rates(texts, words_of(texts))]))
+        y = part["quality"].to_numpy()
+        ranker = fit_ranker(np.concatenate(found), y, bits)
+        numbers = np.concatenate([ranker.ngram_weights, ranker.rate_weights, [ranker.threshold, ranker.spread]]).astype(float)
+        return pa.table({"numbers": pa.array([numbers] if {0, 1} <= set(y.tolist()) else [], pa.list_(pa.float64()))})
+
+    known = labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int"))
+    parts = max(1, -(-known.count() // rows))
+    # Labels grow with the documents, so they are merged at every size instead of being sent to every task.
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(known.hint("merge"), "doc_id").select("quality", "text", F.xxhash64("doc_id", "text").alias("place"))
+    rankers = texts.groupBy(F.pmod("place", F.lit(parts)).alias("part")).applyInArrow(learn, "numbers array<double>")
+    # Decimals add up to the same sum in any order.
+    mean = rankers.select(F.posexplode("numbers").alias("at", "number")).groupBy("at").agg(F.avg(F.col("number").cast("decimal(28,18)")).cast("double").alias("mean"))
+    found = mean.toArrow().sort_by("at")["mean"].to_numpy()
+    if not len(found):
+        return fit_ranker(np.zeros((0, (3 << bits) + 6), np.float32), np.zeros(0), bits)
+    weights = found[:-2].astype(np.float32)
+    return Ranker(weights[: 3 << bits], weights[3 << bits :], bits, float(found[-2]), float(found[-1]))
+
+
 def rank_documents(docs: DataFrame, ranker: Ranker) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document; a null text counts as empty and is scored too."""
 
@@ -107,7 +121,6 @@ def rank_documents(docs: DataFrame, ranker: Ranker) -> DataFrame:
 
 
 def score_held_out(docs: DataFrame, labels: DataFrame, held_out: Column, rows: int = 3_000, bits: int = 10) -> DataFrame:
-    """Learn from labels outside ``held_out`` (a condition on ``doc_id``) and score all ``docs``."""
-    x, y = ranking_sample(docs, labels.filter(~held_out), rows, bits)
-    scored = rank_documents(docs, fit_ranker(x, y, bits))
+    """Learn from all labels outside ``held_out`` (a condition on ``doc_id``), about ``rows`` in a task, and score all ``docs``."""
+    scored = rank_documents(docs, learn_ranker(docs, labels.filter(~held_out), rows, bits))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
