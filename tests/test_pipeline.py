@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickrank.operators.profile import share_within_key
+from clickrank.plans.encoding import frequency_encoding
 from clickrank.plans.features import FeaturePipeline, feature_table_apply_saved_state, feature_table_build
 from clickrank.sources.tables import read_events_csv, read_features, write_features
 
@@ -61,7 +62,7 @@ def test_shares_sum_to_one(spark, sf_dir):
     assert all(abs(r["s"] - 1) < 1e-9 for r in sums)
 
 
-@pytest.mark.parametrize("job", [feature_table_apply_saved_state])
+@pytest.mark.parametrize("job", [frequency_encoding, feature_table_apply_saved_state])
 def test_the_click_log_is_profiled_once(spark, small_dir, job):
     """Fitting and encoding share one stored profile, so the result does not go back to the log."""
     read = job(spark, small_dir).inputFiles()
