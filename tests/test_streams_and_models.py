@@ -4,6 +4,8 @@ class-prior ranking."""
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from conftest import duck_views
 from pyspark.sql import functions as F
@@ -243,3 +245,22 @@ def test_monthly_backtest_counts_and_baseline(spark, sf_dir):
         baseline = sum(1 / math.log2(r + 1) for r in ranks if r <= 5) / len(ranks)
         assert (row["fitted_on"], row["ranked"]) == (len(known), len(ranks))
         assert row["baseline_ndcg_at_5"] == pytest.approx(baseline) and 0 <= row["ndcg_at_5"] <= 1
+
+
+def test_leaderboard_fits_its_models_side_by_side(monkeypatch):
+    """No fit ends before all four have begun."""
+    from clickrank.plans import training as TR
+
+    class Met(Exception):
+        pass
+
+    begun = threading.Barrier(4, timeout=20)
+
+    def fit(data, name, rounds):
+        begun.wait()
+        raise Met
+
+    monkeypatch.setattr(TR, "holdout_data", lambda spark, data_dir: None)
+    monkeypatch.setattr(TR, "holdout_scores", fit)
+    with pytest.raises(Met):
+        TR.research_leaderboard(None, "")
